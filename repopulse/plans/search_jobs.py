@@ -12,8 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from repopulse.functions.times import iso_z_text
-from repopulse.operators import search
+from repopulse.operators import responses, search
 from repopulse.session import use_utc
 from repopulse.sources.tables import read_table, time_bounds
 
@@ -127,19 +126,10 @@ SELECT * FROM ranked WHERE rank BETWEEN 51 AND 100
 """
 
 
-def lookback_cutoff(responses: DataFrame, lookback: dt.timedelta = search.DEFAULT_LOOKBACK) -> DataFrame:
-    """Per poll, the search cutoff ``fetched_at - lookback`` and its ISO text with a Z."""
-    polls = responses.select("poll_id", "fetched_at").dropDuplicates(["poll_id"])
-    cutoff = F.col("fetched_at") - F.lit(lookback)
-    return polls.select(
-        "poll_id", "fetched_at", cutoff.alias("cutoff"), iso_z_text(cutoff).alias("cutoff_text")
-    )
-
-
 def run_lookback_cutoff(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The two-minute search cutoff of every landed poll."""
     use_utc(spark)
-    return lookback_cutoff(read_table(spark, tables_dir, "search_responses"))
+    return responses.lookback_cutoff(read_table(spark, tables_dir, "search_responses"))
 
 
 LOOKBACK_CUTOFF_SQL = """
