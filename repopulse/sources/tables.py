@@ -21,3 +21,19 @@ def time_bounds(df: DataFrame, column: str) -> tuple[dt.datetime, dt.datetime]:
     if row is None or row["lo"] is None:
         raise ValueError(f"{column} holds no values")
     return row["lo"], row["hi"]
+
+
+def stream_table(
+    spark: SparkSession,
+    folder: str,
+    schema,
+    file_glob: str | None = None,
+    max_files_per_trigger: int | None = None,
+) -> DataFrame:
+    """Parquet files landing in a folder, read as a stream with a fixed schema."""
+    reader = spark.readStream.schema(schema)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    return reader.parquet(folder)
