@@ -152,9 +152,14 @@ def start_running_counts(
     )
 
 
-def batch_folder_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows written by a ``write_batch_folder`` sink, without the batch column."""
-    return spark.read.parquet(folder).drop("batch")
+WINDOW_COUNT = "window_start timestamp, window_end timestamp, repo string, event_count bigint"
+RANKED_WINDOW_COUNT = WINDOW_COUNT + ", rank int"
+
+
+def batch_folder_rows(spark: SparkSession, folder: str, ranked: bool = False) -> DataFrame:
+    """Window rows written by a counting sink (``ranked`` for top-n rows), without the batch column."""
+    schema = RANKED_WINDOW_COUNT if ranked else WINDOW_COUNT
+    return spark.read.schema(schema).parquet(folder).drop("batch")
 
 
 def message_totals(query: StreamingQuery) -> dict[str, int]:

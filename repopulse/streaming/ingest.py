@@ -97,6 +97,19 @@ def start_archive_stream(
     )
 
 
+ARCHIVED_ROW = (
+    "snapshot_partition int, snapshot_offset bigint, snapshot_ts timestamp, rank int, "
+    "name string, full_name string, html_url string, description string, stars bigint, "
+    "forks bigint, language string, created_at timestamp, updated_at timestamp, open_issues bigint"
+)
+REJECTED_MESSAGE = "partition int, offset bigint, timestamp timestamp, reason string, value binary"
+
+
 def archived_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Rows archived by ``start_archive_stream``."""
-    return spark.read.parquet(f"{folder}/rows").drop("batch")
+    return spark.read.schema(ARCHIVED_ROW).parquet(f"{folder}/rows").drop("batch")
+
+
+def archived_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages quarantined by ``start_archive_stream``, with the reason."""
+    return spark.read.schema(REJECTED_MESSAGE).parquet(f"{folder}/rejects").drop("batch")
