@@ -16,9 +16,17 @@ Plan, designed to avoid one task per repository holding its whole history:
    map-side before the shuffle.
 2. Per repository, ``lead`` over those per-tick states (at most one row per
    tick) gives the tick range each state stays current for.
-3. States that qualify are expanded over their ticks (rolling: only those
-   within the lookback after the push), and a per-tick ``row_number() <= n``
-   (a WindowGroupLimit) keeps the top ``n`` before the shuffle by tick.
+3. Ticks are grouped in blocks of ``block`` ticks.  Within a block, the
+   states current for the whole block are on every board of the block, so if
+   ``n`` of them rank ahead of a state, that state cannot make any board of
+   the block and is dropped.  This keeps the expansion near ``n`` rows per
+   tick instead of one row per repository and tick, which would grow with
+   repositories times ticks.  The per-block thresholds are one row per block,
+   a count known before the job runs, so they are broadcast when small.
+4. The remaining states are expanded over their ticks within the block
+   (rolling: only those within the lookback after the push), and a per-tick
+   ``row_number() <= n`` (a WindowGroupLimit) keeps the top ``n`` before the
+   shuffle by tick.
 """
 
 from __future__ import annotations
@@ -32,6 +40,9 @@ from repopulse.operators.search import OBSERVATION_COLUMNS, board_columns, star_
 
 DEFAULT_INTERVAL = dt.timedelta(minutes=2)
 DEFAULT_LOOKBACK = dt.timedelta(minutes=2)
+DEFAULT_BLOCK = 64
+# Per-block thresholds are broadcast up to this many blocks (about 100 bytes each).
+BROADCAST_BLOCKS = 200_000
 
 
 def _micros(delta: dt.timedelta) -> int:
@@ -71,6 +82,37 @@ def tick_states(
     )
 
 
+def _order_key() -> Column:
+    """A comparable form of the board order: smaller ranks higher (stars are positive here)."""
+    return F.struct((-F.col("stargazers_count")).alias("neg_stars"), F.col("full_name").alias("name"))
+
+
+def _prune_by_block(states: DataFrame, n: int, block: int, last_index: int) -> DataFrame:
+    """Rows (state, tick_index) for the ticks each state is current at, less those
+    that cannot reach the top ``n`` of their block; see step 3 above."""
+    first, last = F.col("first_tick"), F.col("last_tick")
+    blocked = states.withColumn(
+        "block", F.explode(F.sequence(F.floor(first / block), F.floor(last / block)))
+    )
+    lo = F.col("block") * F.lit(block)
+    hi = F.least(lo + F.lit(block - 1), F.lit(last_index))
+    stable = blocked.where((first <= lo) & (last >= hi))
+    w = Window.partitionBy("block").orderBy(*star_order())
+    thresholds = (
+        stable.withColumn("__r", F.row_number().over(w))
+        .where(F.col("__r") == n)
+        .select("block", _order_key().alias("__threshold"))
+    )
+    if last_index // block + 1 <= BROADCAST_BLOCKS:
+        thresholds = F.broadcast(thresholds)
+    kept = blocked.join(thresholds, "block", "left").where(
+        F.col("__threshold").isNull() | (_order_key() <= F.col("__threshold"))
+    )
+    return kept.withColumn(
+        "tick_index", F.explode(F.sequence(F.greatest(first, lo), F.least(last, hi)))
+    ).drop("block", "__threshold")
+
+
 def leaderboard(
     observations: DataFrame,
     start: dt.datetime,
@@ -79,10 +121,13 @@ def leaderboard(
     lookback: dt.timedelta = DEFAULT_LOOKBACK,
     n: int = 100,
     mode: str = "anchored",
+    block: int = DEFAULT_BLOCK,
 ) -> DataFrame:
     """Top ``n`` by stars at each tick: ``tick``, ``rank`` and the ten archive columns."""
     if mode not in ("anchored", "rolling"):
         raise ValueError("mode is 'anchored' or 'rolling'")
+    if block < 1:
+        raise ValueError("block must be at least 1")
     step = _micros(interval)
     start_us = F.unix_micros(F.lit(start))
     states = tick_states(observations, start, end, interval).where(
@@ -96,9 +141,13 @@ def leaderboard(
         push_rel = F.unix_micros("pushed_at") - start_us + F.lit(_micros(lookback))
         last = F.least(F.col("last_tick"), _ceil_div(push_rel, step) - 1)
         states = states.where(F.col("pushed_at").isNotNull())
-    expanded = states.where(F.col("first_tick") <= last).withColumn(
-        "tick_index", F.explode(F.sequence(F.col("first_tick"), last))
-    )
+    states = states.where(F.col("first_tick") <= last).withColumn("last_tick", last)
+    if mode == "anchored" or _micros(lookback) // step >= block:
+        expanded = _prune_by_block(states, n, block, _micros(end - start) // step)
+    else:
+        # A rolling state stays on the board for fewer ticks than a block holds,
+        # so there is nothing to prune.
+        expanded = states.withColumn("tick_index", F.explode(F.sequence("first_tick", "last_tick")))
     w = Window.partitionBy("tick_index").orderBy(*star_order())
     top = expanded.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
     tick = F.timestamp_micros(start_us + F.col("tick_index") * F.lit(step))

@@ -61,3 +61,27 @@ def test_states_leave_and_enter_the_board(spark):
                                       n=2, mode="rolling").collect()
     board = sorted((r.tick.strftime("%H:%M"), r.rank, r.full_name) for r in rolling)
     assert board == [("00:00", 1, "o/a"), ("00:02", 1, "o/b"), ("00:06", 1, "o/c")]
+
+
+@pytest.mark.parametrize("mode", ["anchored", "rolling"])
+def test_block_pruning_keeps_every_board(spark, mode):
+    # Many repositories with tied star counts and states that change at
+    # uneven intervals, so blocks mix long-lived and short-lived states.
+    rows = []
+    for r in range(40):
+        for k in range(0, 120, 3 + r % 7):
+            seen = dt.datetime(2024, 12, 1) + dt.timedelta(minutes=k + r % 2)
+            pushed = seen - dt.timedelta(minutes=(r * k) % 5)
+            rows.append((f"o/r{r:02d}", seen.isoformat(), pushed.isoformat(), (r * 7 + k) % 11))
+    obs = _obs(spark, rows)
+    start, end = T("2024-12-01T00:00:00"), T("2024-12-01T02:00:00")
+    lookback = dt.timedelta(minutes=6)
+
+    def board(block):
+        got = leaderboard.leaderboard(obs, start, end, lookback=lookback, n=5, mode=mode, block=block)
+        return sorted((r.tick, r.rank, r.full_name, r.stars) for r in got.collect())
+
+    whole = board(10_000)
+    assert whole
+    for block in (1, 2, 5, 16):
+        assert board(block) == whole
