@@ -178,3 +178,37 @@ def decode_trending(messages: DataFrame) -> DataFrame:
         & F.col("rank").isNotNull()
     )
     return complete.dropDuplicates(["window_end", "rank"])
+
+
+def language_share(counts: DataFrame, languages: DataFrame) -> DataFrame:
+    """Per window, the events of each repository language and their share of the window.
+
+    ``counts`` holds one row per (window, repository) with ``event_count``
+    (``sliding_counts``), so a repository with a large share of all events is
+    a single row per window before the join.  ``languages`` holds one row per
+    repository (``full_name``, ``language``).  Events of repositories without a
+    known language count under a null language.  Columns: ``window_start``,
+    ``window_end``, ``language``, ``event_count``, ``share`` and ``rank``
+    (most events first, then language, null last).
+
+    The join is keyed by repository; adaptive execution broadcasts the
+    language table when its measured size is small and shuffles both sides
+    otherwise.  The per-window total and rank run over at most one row per
+    language and window.
+    """
+    langs = languages.select(F.col("full_name").alias("repo"), "language")
+    per_language = (
+        counts.join(langs, "repo", "left")
+        .groupBy("window_start", "window_end", "language")
+        .agg(F.sum("event_count").alias("event_count"))
+    )
+    window = Window.partitionBy("window_start")
+    ordered = window.orderBy(F.col("event_count").desc(), F.col("language").asc_nulls_last())
+    return per_language.select(
+        "window_start",
+        "window_end",
+        "language",
+        "event_count",
+        (F.col("event_count") / F.sum("event_count").over(window)).alias("share"),
+        F.row_number().over(ordered).cast("int").alias("rank"),
+    )

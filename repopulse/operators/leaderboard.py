@@ -154,3 +154,52 @@ def leaderboard(
     return top.select(
         tick.alias("tick"), F.col("rank").cast("int").alias("rank"), *board_columns()
     )
+
+
+def board_changes(
+    board: DataFrame,
+    start: dt.datetime,
+    end: dt.datetime,
+    interval: dt.timedelta = DEFAULT_INTERVAL,
+) -> DataFrame:
+    """For each tick after the first, the repositories that entered, left or moved.
+
+    ``board`` is a ``leaderboard`` over the same ticks.  Columns: ``tick``,
+    ``full_name``, ``change`` ('entered', 'left' or 'moved'),
+    ``previous_rank`` (null when entered), ``rank`` (null when left) and
+    ``rank_change`` (previous rank minus rank; positive means moved up).
+    Repositories holding their rank are not listed.
+
+    Each board row also appears one tick later as the previous board, and the
+    two are merged by one aggregation keyed by (tick, repository): one
+    shuffle, partially aggregated before it, and no join.
+    """
+    step = _micros(interval)
+    last = start + interval * ((_micros(end - start)) // step)
+    none = F.lit(None).cast("int")
+    current = board.select("tick", "full_name", F.col("rank").alias("now"), none.alias("before"))
+    shifted = board.select(
+        F.timestamp_micros(F.unix_micros("tick") + F.lit(step)).alias("tick"),
+        "full_name",
+        none.alias("now"),
+        F.col("rank").alias("before"),
+    )
+    pairs = (
+        current.unionByName(shifted)
+        .where((F.col("tick") > F.lit(start)) & (F.col("tick") <= F.lit(last)))
+        .groupBy("tick", "full_name")
+        .agg(F.max("now").alias("rank"), F.max("before").alias("previous_rank"))
+    )
+    change = (
+        F.when(F.col("previous_rank").isNull(), F.lit("entered"))
+        .when(F.col("rank").isNull(), F.lit("left"))
+        .when(F.col("rank") != F.col("previous_rank"), F.lit("moved"))
+    )
+    return pairs.select(
+        "tick",
+        "full_name",
+        change.alias("change"),
+        "previous_rank",
+        "rank",
+        (F.col("previous_rank") - F.col("rank")).alias("rank_change"),
+    ).where(F.col("change").isNotNull())

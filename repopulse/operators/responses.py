@@ -15,9 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from repopulse.functions import json as J
+from repopulse.functions.ranking import global_rank
 from repopulse.functions.times import iso_z_text
 
 DEFAULT_LOOKBACK = dt.timedelta(minutes=2)
+DEFAULT_POLL_INTERVAL = dt.timedelta(minutes=2)
 
 
 def outcome(status: Column) -> Column:
@@ -128,3 +130,34 @@ def to_messages(responses: DataFrame, topic: str) -> DataFrame:
         F.encode(F.col("items"), "UTF-8").alias("value"),
         F.col("item_count").alias("record_count"),
     )
+
+
+def poll_gaps(responses: DataFrame, interval: dt.timedelta = DEFAULT_POLL_INTERVAL) -> DataFrame:
+    """Each usable poll with the time since the previous usable poll.
+
+    Columns: ``poll_id``, ``fetched_at``, ``previous_fetched_at`` (null for
+    the first poll), ``gap_seconds`` and ``late`` (the gap is longer than
+    twice ``interval``, so at least one scheduled poll brought nothing).
+    Polls are ordered by (fetched_at, poll_id).  The predecessor comes from a
+    global numbering (a range-partitioned sort, no single-task window) joined
+    with itself shifted by one, so no task holds more than its share of polls.
+    """
+    usable = (
+        with_items(responses)
+        .where(F.col("items").isNotNull())
+        .select("poll_id", "fetched_at")
+        .dropDuplicates(["poll_id"])
+    )
+    numbered = global_rank(usable, [F.col("fetched_at"), F.col("poll_id")], "poll_number")
+    previous = numbered.select(
+        (F.col("poll_number") + 1).alias("poll_number"), F.col("fetched_at").alias("previous_fetched_at")
+    )
+    gap = (F.unix_micros("fetched_at") - F.unix_micros("previous_fetched_at")) / F.lit(1_000_000.0)
+    limit = interval.total_seconds() * 2
+    return numbered.join(previous, "poll_number", "left").select(
+        "poll_id",
+        "fetched_at",
+        "previous_fetched_at",
+        gap.alias("gap_seconds"),
+        (gap > F.lit(limit)).alias("late"),
+    )

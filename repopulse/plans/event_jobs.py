@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repopulse.operators import events
+from repopulse.operators import events, search
+from repopulse.plans.search_jobs import LATEST_STATE_SQL
 from repopulse.session import use_utc
 from repopulse.sources.tables import read_table
 
@@ -100,6 +101,16 @@ def run_sliding_event_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return events.sliding_counts(events.countable(_messages(spark, tables_dir)))
 
 
+def run_language_activity_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's share of the events in every sliding window.
+
+    A repository's language is the one of its latest observation.
+    """
+    counts = run_sliding_event_counts(spark, tables_dir)
+    states = search.latest_state(read_table(spark, tables_dir, "repo_observations"))
+    return events.language_share(counts, states)
+
+
 def run_top_n_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 10 most active repositories of each sliding window."""
     counts = events.sliding_counts(events.countable(_messages(spark, tables_dir)))
@@ -120,3 +131,19 @@ ACTIVE_REPO_COUNT_SQL = f"""
 SELECT window_start, window_end, count(*) AS active_repos, CAST(sum(event_count) AS BIGINT) AS event_count
 FROM ({SLIDING_COUNTS_SQL}) GROUP BY window_start, window_end
 """
+
+
+LANGUAGE_ACTIVITY_SHARE_SQL = f"""
+WITH counts AS ({SLIDING_COUNTS_SQL}),
+langs AS (SELECT full_name, language FROM ({LATEST_STATE_SQL})),
+per_language AS (
+  SELECT window_start, window_end, language, sum(event_count) AS event_count
+  FROM counts c LEFT JOIN langs l ON c.repo = l.full_name
+  GROUP BY window_start, window_end, language
+)
+SELECT window_start, window_end, language, event_count,
+       event_count / sum(event_count) OVER (PARTITION BY window_start) AS share,
+       CAST(row_number() OVER (PARTITION BY window_start ORDER BY event_count DESC, language ASC NULLS LAST)
+            AS INTEGER) AS rank
+FROM per_language
+"""

@@ -34,6 +34,15 @@ def run_leaderboard_anchored(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _board(spark, tables_dir, "anchored")
 
 
+def run_board_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What changed on the anchored board from each tick to the next."""
+    use_utc(spark)
+    obs = read_table(spark, tables_dir, "repo_observations")
+    start, end = tick_range(obs)
+    board = leaderboard.leaderboard(obs, start, end, mode="anchored")
+    return leaderboard.board_changes(board, start, end)
+
+
 def run_leaderboard_rolling(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The board at every tick counting pushes within the lookback before the tick."""
     return _board(spark, tables_dir, "rolling")
@@ -68,3 +77,26 @@ QUALIFY rank <= 100
 
 LEADERBOARD_ANCHORED_SQL = _LEADERBOARD_SQL.format(cutoff="b.start - INTERVAL 2 MINUTE")
 LEADERBOARD_ROLLING_SQL = _LEADERBOARD_SQL.format(cutoff="c.tick - INTERVAL 2 MINUTE")
+
+BOARD_CHANGES_SQL = f"""
+WITH board AS ({LEADERBOARD_ANCHORED_SQL}),
+bounds AS (
+  SELECT date_trunc('hour', min(observed_at)) AS start, max(observed_at) AS stop FROM repo_observations
+),
+last AS (
+  SELECT max(tick) AS last_tick FROM (SELECT unnest(generate_series(start, stop, INTERVAL 2 MINUTE)) AS tick FROM bounds)
+),
+pairs AS (
+  SELECT coalesce(c.tick, p.tick) AS tick, coalesce(c.full_name, p.full_name) AS full_name,
+         p.rank AS previous_rank, c.rank AS rank
+  FROM (SELECT tick, full_name, rank FROM board) c
+  FULL OUTER JOIN (SELECT tick + INTERVAL 2 MINUTE AS tick, full_name, rank FROM board) p
+    ON c.tick = p.tick AND c.full_name IS NOT DISTINCT FROM p.full_name
+)
+SELECT tick, full_name,
+       CASE WHEN previous_rank IS NULL THEN 'entered' WHEN rank IS NULL THEN 'left' ELSE 'moved' END AS change,
+       previous_rank, rank, previous_rank - rank AS rank_change
+FROM pairs, bounds, last
+WHERE tick > start AND tick <= last_tick
+  AND (previous_rank IS NULL OR rank IS NULL OR previous_rank <> rank)
+"""

@@ -117,3 +117,23 @@ SELECT poll_id, fetched_at, max(u) AS latest_updated_at
 FROM times GROUP BY poll_id, fetched_at
 HAVING max(u) > (SELECT since FROM bounds)
 """
+
+
+def run_poll_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Time between consecutive usable polls, flagging gaps over twice the 2-minute schedule."""
+    return responses.poll_gaps(_responses(spark, tables_dir))
+
+
+POLL_GAPS_SQL = f"""
+WITH usable AS (
+  SELECT DISTINCT poll_id, fetched_at FROM ({RESPONSE_CHECKS_SQL}) WHERE items IS NOT NULL
+),
+paired AS (
+  SELECT poll_id, fetched_at, lag(fetched_at) OVER (ORDER BY fetched_at, poll_id) AS previous_fetched_at
+  FROM usable
+)
+SELECT poll_id, fetched_at, previous_fetched_at,
+       (epoch_us(fetched_at) - epoch_us(previous_fetched_at)) / 1000000.0 AS gap_seconds,
+       (epoch_us(fetched_at) - epoch_us(previous_fetched_at)) / 1000000.0 > 240 AS late
+FROM paired
+"""

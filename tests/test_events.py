@@ -20,6 +20,7 @@ CASES = [
     (event_jobs.run_sliding_event_counts, event_jobs.SLIDING_COUNTS_SQL),
     (event_jobs.run_top_n_per_window, event_jobs.TOP_N_PER_WINDOW_SQL),
     (event_jobs.run_active_repo_count_approx, event_jobs.ACTIVE_REPO_COUNT_SQL),
+    (event_jobs.run_language_activity_share, event_jobs.LANGUAGE_ACTIVITY_SHARE_SQL),
 ]
 
 
@@ -66,3 +67,21 @@ def test_trending_messages_round_trip(spark, data_root):
     msgs = events.trending_messages(top, "trending-repos")
     back = events.decode_trending(msgs.unionByName(msgs))
     assert sorted(back.collect()) == sorted(top.collect())
+
+
+def test_language_share(spark):
+    w0, w1 = dt.datetime(2024, 12, 1), dt.datetime(2024, 12, 1, 0, 10)
+    counts = spark.createDataFrame(
+        [(w0, w1, "o/a", 6), (w0, w1, "o/b", 2), (w0, w1, "o/c", 1), (w0, w1, "o/d", 1)],
+        "window_start timestamp, window_end timestamp, repo string, event_count bigint",
+    )
+    languages = spark.createDataFrame(
+        # o/c has no language; o/d was never observed.
+        [("o/a", "Rust"), ("o/b", "Go"), ("o/c", None), ("o/x", "C")],
+        "full_name string, language string",
+    )
+    got = [
+        (r.language, r.event_count, r.share, r.rank)
+        for r in events.language_share(counts, languages).orderBy("rank").collect()
+    ]
+    assert got == [("Rust", 6, 0.6, 1), ("Go", 2, 0.2, 2), (None, 2, 0.2, 3)]

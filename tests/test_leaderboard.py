@@ -14,6 +14,7 @@ from tests.oracle import assert_same
 CASES = [
     (leaderboard_jobs.run_leaderboard_anchored, leaderboard_jobs.LEADERBOARD_ANCHORED_SQL),
     (leaderboard_jobs.run_leaderboard_rolling, leaderboard_jobs.LEADERBOARD_ROLLING_SQL),
+    (leaderboard_jobs.run_board_changes, leaderboard_jobs.BOARD_CHANGES_SQL),
 ]
 
 
@@ -85,3 +86,29 @@ def test_block_pruning_keeps_every_board(spark, mode):
     assert whole
     for block in (1, 2, 5, 16):
         assert board(block) == whole
+
+
+def test_board_changes(spark):
+    obs = _obs(
+        spark,
+        [
+            ("o/a", "2024-12-01T00:00:00", "2024-12-01T00:00:00", 5),
+            ("o/b", "2024-12-01T00:01:00", "2024-12-01T00:01:00", 3),
+            ("o/b", "2024-12-01T00:03:00", "2024-12-01T00:03:00", 8),   # overtakes o/a
+            ("o/a", "2024-12-01T00:05:00", "2024-12-01T00:05:00", 0),   # falls off
+            ("o/c", "2024-12-01T00:05:00", "2024-12-01T00:05:00", 1),
+        ],
+    )
+    start, end = T("2024-12-01T00:00:00"), T("2024-12-01T00:09:00")
+    board = leaderboard.leaderboard(obs, start, end, n=2)
+    got = sorted(
+        (r.tick.strftime("%H:%M"), r.full_name, r.change, r.previous_rank, r.rank, r.rank_change)
+        for r in leaderboard.board_changes(board, start, end).collect()
+    )
+    assert got == [
+        ("00:02", "o/b", "entered", None, 2, None),
+        ("00:04", "o/a", "moved", 1, 2, -1),
+        ("00:04", "o/b", "moved", 2, 1, 1),
+        ("00:06", "o/a", "left", 2, None, None),
+        ("00:06", "o/c", "entered", None, 2, None),
+    ]

@@ -17,6 +17,7 @@ CASES = [
     (response_jobs.run_response_rejects, response_jobs.RESPONSE_REJECTS_SQL, ()),
     (response_jobs.run_poll_item_counts, response_jobs.POLL_ITEM_COUNTS_SQL, ()),
     (response_jobs.run_modified_since, response_jobs.MODIFIED_SINCE_SQL, ()),
+    (response_jobs.run_poll_gaps, response_jobs.POLL_GAPS_SQL, ()),
 ]
 
 
@@ -78,3 +79,22 @@ def test_cutoff_text_drops_zero_fraction(spark):
     df = spark.createDataFrame([(1, t0, 200, ""), (2, t1, 200, "")], SEARCH_RESPONSE)
     got = {r.poll_id: r.cutoff_text for r in responses.lookback_cutoff(df).collect()}
     assert got == {1: "2024-12-01T00:00:00Z", 2: "2024-12-01T00:00:00.000005Z"}
+
+
+def test_poll_gaps(spark):
+    t = dt.datetime(2024, 12, 1)
+    ok = '{"items": []}'
+    rows = [
+        (1, t, 200, ok),
+        (1, t, 200, ok),                                   # stored twice
+        (2, t + dt.timedelta(minutes=2), 304, ""),        # not usable
+        (3, t + dt.timedelta(minutes=4), 200, ok),
+        (4, t + dt.timedelta(minutes=4), 200, ok),        # same second as poll 3
+        (5, t + dt.timedelta(minutes=9), 200, ok),        # two polls missed
+        (6, t + dt.timedelta(minutes=10), 200, '{"items'),  # cut off
+    ]
+    df = spark.createDataFrame(rows, SEARCH_RESPONSE)
+    got = sorted(
+        (r.poll_id, r.gap_seconds, r.late) for r in responses.poll_gaps(df).collect()
+    )
+    assert got == [(1, None, None), (3, 240.0, False), (4, 0.0, False), (5, 300.0, True)]
