@@ -8,7 +8,7 @@ null for that field only, as a typed JSON reader would.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Feed times are text of the form 2024-12-01T00:00:00Z.
@@ -29,6 +29,19 @@ def parse(text: Column) -> Column:
     return F.try_parse_json(text)
 
 
+def with_parsed(df: DataFrame, text: Column, name: str = "doc") -> DataFrame:
+    """``df`` plus a column ``name`` holding ``parse(text)``, parsed once per row.
+
+    Catalyst copies a projected expression into each filter it pushes below
+    the projection, and a filter does not share repeated subexpressions, so
+    checks on a parsed column would parse the text again for every reference.
+    A generator output (here one element per row, so no row is added or
+    lost) cannot be copied that way: later filters and projections read the
+    parsed value instead of parsing again.
+    """
+    return df.select("*", F.inline(F.array(F.struct(parse(text).alias(name)))))
+
+
 def node(doc: Column, path: str) -> Column:
     """The variant found at a JSON path, or null when the path is absent."""
     return F.try_variant_get(doc, path, "variant")

@@ -24,7 +24,7 @@ TOP_N = 10
 
 def checked(messages: DataFrame) -> DataFrame:
     """Add ``doc`` (parsed value), ``repo`` and ``reason`` (null for countable events)."""
-    staged = messages.withColumn("doc", J.parse(J.utf8_text(F.col("value"))))
+    staged = J.with_parsed(messages, J.utf8_text(F.col("value")))
     repo = J.text_field(F.col("doc"), "$.repo.name")
     reason = (
         F.when(F.col("value").isNull(), F.lit("null_value"))
@@ -56,8 +56,7 @@ def countable(messages: DataFrame, with_created_at: bool = False) -> DataFrame:
 
 def event_decode(messages: DataFrame) -> DataFrame:
     """Typed events from every message that is a UTF-8 JSON object."""
-    doc = J.parse(J.utf8_text(F.col("value")))
-    rows = messages.withColumn("doc", doc).where(J.is_object(F.col("doc")))
+    rows = J.with_parsed(messages, J.utf8_text(F.col("value"))).where(J.is_object(F.col("doc")))
     d = F.col("doc")
     return rows.select(
         "partition",

@@ -33,10 +33,8 @@ def outcome(status: Column) -> Column:
 
 def with_items(responses: DataFrame) -> DataFrame:
     """Add ``doc`` (the parsed body) and ``items`` (its items array, 200s only)."""
-    doc = J.parse(F.col("body"))
-    return responses.withColumn("doc", F.when(F.col("status") == 200, doc)).withColumn(
-        "items", J.as_array(F.col("doc"), "$.items")
-    )
+    body = F.when(F.col("status") == 200, F.col("body"))
+    return J.with_parsed(responses, body).withColumn("items", J.as_array(F.col("doc"), "$.items"))
 
 
 def reject_reason() -> Column:
