@@ -45,12 +45,18 @@ def event_rejects(messages: DataFrame) -> DataFrame:
     )
 
 
-def countable(messages: DataFrame, with_created_at: bool = False) -> DataFrame:
-    """Countable events: message key columns, ``timestamp``, ``repo`` (and ``created_at``)."""
+def countable(
+    messages: DataFrame, with_created_at: bool = False, with_details: bool = False
+) -> DataFrame:
+    """Countable events: message key columns, ``timestamp``, ``repo``; optionally
+    ``created_at``, and ``event_type`` and ``actor`` (text fields, null when absent)."""
     rows = checked(messages).where(F.col("reason").isNull())
     cols = [F.col("partition"), F.col("offset"), F.col("timestamp"), F.col("repo")]
     if with_created_at:
         cols.append(J.time_field(F.col("doc"), "$.created_at").alias("created_at"))
+    if with_details:
+        cols.append(J.text_field(F.col("doc"), "$.type").alias("event_type"))
+        cols.append(J.text_field(F.col("doc"), "$.actor.login").alias("actor"))
     return rows.select(*cols)
 
 
@@ -211,3 +217,47 @@ def language_share(counts: DataFrame, languages: DataFrame) -> DataFrame:
         (F.col("event_count") / F.sum("event_count").over(window)).alias("share"),
         F.row_number().over(ordered).cast("int").alias("rank"),
     )
+
+
+BOT_SUFFIX = "[bot]"
+
+
+def event_type_mix(
+    events: DataFrame,
+    time_col: str = "timestamp",
+    length: str = WINDOW_LENGTH,
+    slide: str = WINDOW_SLIDE,
+) -> DataFrame:
+    """Per sliding window, the events of each type and their share of the window.
+
+    ``events`` needs ``event_type`` (``countable(..., with_details=True)``);
+    events without a type count under a null type.  The count is a partial
+    aggregate per (window, type); the share's per-window total runs over at
+    most one row per type.
+    """
+    w = F.window(time_col, length, slide)
+    counts = events.groupBy(w.alias("w"), "event_type").agg(F.count(F.lit(1)).alias("event_count"))
+    window = Window.partitionBy("w")
+    return counts.select(
+        F.col("w.start").alias("window_start"),
+        F.col("w.end").alias("window_end"),
+        "event_type",
+        "event_count",
+        (F.col("event_count") / F.sum("event_count").over(window)).alias("share"),
+    )
+
+
+def bot_activity(events: DataFrame, time_col: str = "timestamp") -> DataFrame:
+    """Per repository and UTC day, all events, those by automated accounts, and their share.
+
+    An automated account is an actor login ending in ``[bot]``.  ``events``
+    needs ``actor`` (``countable(..., with_details=True)``).  Both counts come
+    from one partial aggregate, so a repository with a large share of all
+    events is reduced in every task before the shuffle.
+    """
+    is_bot = F.coalesce(F.col("actor").endswith(F.lit(BOT_SUFFIX)), F.lit(False))
+    counts = events.groupBy("repo", F.to_date(time_col).alias("day")).agg(
+        F.count(F.lit(1)).alias("event_count"),
+        F.count_if(is_bot).alias("bot_event_count"),
+    )
+    return counts.withColumn("bot_share", F.col("bot_event_count") / F.col("event_count"))

@@ -111,6 +111,16 @@ def run_language_activity_share(spark: SparkSession, tables_dir: str) -> DataFra
     return events.language_share(counts, states)
 
 
+def run_event_type_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each event type's count and share in every sliding window."""
+    return events.event_type_mix(events.countable(_messages(spark, tables_dir), with_details=True))
+
+
+def run_bot_activity_share(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per repository and day, the share of events by automated accounts."""
+    return events.bot_activity(events.countable(_messages(spark, tables_dir), with_details=True))
+
+
 def run_top_n_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 10 most active repositories of each sliding window."""
     counts = events.sliding_counts(events.countable(_messages(spark, tables_dir)))
@@ -147,3 +157,33 @@ SELECT window_start, window_end, language, event_count,
             AS INTEGER) AS rank
 FROM per_language
 """
+
+
+# Events with their type and actor as text (null unless a JSON string).
+_DETAILED_EVENTS_SQL = f"""
+SELECT "timestamp", repo,
+       CASE WHEN json_type(doc, '$.type') = 'VARCHAR' THEN doc->>'$.type' END AS event_type,
+       CASE WHEN json_type(doc, '$.actor.login') = 'VARCHAR' THEN doc->>'$.actor.login' END AS actor
+FROM ({EVENTS_SQL}) WHERE "timestamp" IS NOT NULL
+"""
+
+EVENT_TYPE_MIX_SQL = f"""
+WITH w AS (
+  SELECT event_type, (epoch_us("timestamp") // 120000000 - k) * 120000000 AS start_us
+  FROM ({_DETAILED_EVENTS_SQL}), range(0, 5) AS r(k)
+),
+c AS (SELECT start_us, event_type, count(*) AS event_count FROM w GROUP BY start_us, event_type)
+SELECT timezone('UTC', make_timestamp(start_us)) AS window_start,
+       timezone('UTC', make_timestamp(start_us + 600000000)) AS window_end,
+       event_type, event_count,
+       event_count / sum(event_count) OVER (PARTITION BY start_us) AS share
+FROM c
+"""
+
+BOT_ACTIVITY_SHARE_SQL = f"""
+SELECT repo, CAST("timestamp" AS DATE) AS day, count(*) AS event_count,
+       count(*) FILTER (WHERE ends_with(actor, '[bot]')) AS bot_event_count,
+       count(*) FILTER (WHERE ends_with(actor, '[bot]')) / count(*) AS bot_share
+FROM ({_DETAILED_EVENTS_SQL})
+GROUP BY repo, CAST("timestamp" AS DATE)
+"""

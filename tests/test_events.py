@@ -21,6 +21,8 @@ CASES = [
     (event_jobs.run_top_n_per_window, event_jobs.TOP_N_PER_WINDOW_SQL),
     (event_jobs.run_active_repo_count_approx, event_jobs.ACTIVE_REPO_COUNT_SQL),
     (event_jobs.run_language_activity_share, event_jobs.LANGUAGE_ACTIVITY_SHARE_SQL),
+    (event_jobs.run_event_type_mix, event_jobs.EVENT_TYPE_MIX_SQL),
+    (event_jobs.run_bot_activity_share, event_jobs.BOT_ACTIVITY_SHARE_SQL),
 ]
 
 
@@ -85,3 +87,27 @@ def test_language_share(spark):
         for r in events.language_share(counts, languages).orderBy("rank").collect()
     ]
     assert got == [("Rust", 6, 0.6, 1), ("Go", 2, 0.2, 2), (None, 2, 0.2, 3)]
+
+
+def test_types_and_bots(spark):
+    t = dt.datetime(2024, 12, 1, 0, 1)
+    docs = [
+        {"type": "PushEvent", "repo": {"name": "o/a"}, "actor": {"login": "ci[bot]"}},
+        {"type": "PushEvent", "repo": {"name": "o/a"}, "actor": {"login": "robot"}},
+        {"type": "WatchEvent", "repo": {"name": "o/a"}, "actor": None},
+        {"repo": {"name": "o/b"}, "actor": {"login": "BOT[bot]"}},
+        {"type": 7, "repo": {"name": "o/b"}, "actor": {"login": "x"}},
+    ]
+    msgs = spark.createDataFrame(
+        [(None, json.dumps(d).encode(), "repo-events", 0, i, t, 1) for i, d in enumerate(docs)],
+        TOPIC_MESSAGE,
+    )
+    rows = events.countable(msgs, with_details=True)
+    bots = {
+        r.repo: (r.event_count, r.bot_event_count, r.bot_share)
+        for r in events.bot_activity(rows).collect()
+    }
+    assert bots == {"o/a": (3, 1, 1 / 3), "o/b": (2, 1, 0.5)}
+    mix = events.event_type_mix(rows).where(F.col("window_start") == dt.datetime(2024, 12, 1))
+    got = sorted(((r.event_type or ""), r.event_count, r.share) for r in mix.collect())
+    assert got == [("", 2, 0.4), ("PushEvent", 2, 0.4), ("WatchEvent", 1, 0.2)]
