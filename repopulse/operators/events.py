@@ -247,6 +247,11 @@ def event_type_mix(
     )
 
 
+def by_people(events: DataFrame) -> DataFrame:
+    """Events whose actor is not an automated ``[bot]`` account (a missing actor counts)."""
+    return events.where(~F.coalesce(F.col("actor").endswith(F.lit(BOT_SUFFIX)), F.lit(False)))
+
+
 def bot_activity(events: DataFrame, time_col: str = "timestamp") -> DataFrame:
     """Per repository and UTC day, all events, those by automated accounts, and their share.
 

@@ -111,6 +111,12 @@ def run_language_activity_share(spark: SparkSession, tables_dir: str) -> DataFra
     return events.language_share(counts, states)
 
 
+def run_trending_without_bots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 most active repositories of each sliding window, counting no ``[bot]`` events."""
+    rows = events.by_people(events.countable(_messages(spark, tables_dir), with_details=True))
+    return events.top_n_per_window(events.sliding_counts(rows), events.TOP_N)
+
+
 def run_event_type_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each event type's count and share in every sliding window."""
     return events.event_type_mix(events.countable(_messages(spark, tables_dir), with_details=True))
@@ -187,3 +193,18 @@ SELECT repo, CAST("timestamp" AS DATE) AS day, count(*) AS event_count,
 FROM ({_DETAILED_EVENTS_SQL})
 GROUP BY repo, CAST("timestamp" AS DATE)
 """
+
+TRENDING_WITHOUT_BOTS_SQL = f"""
+WITH w AS (
+  SELECT repo, (epoch_us("timestamp") // 120000000 - k) * 120000000 AS start_us
+  FROM ({_DETAILED_EVENTS_SQL}), range(0, 5) AS r(k)
+  WHERE NOT coalesce(ends_with(actor, '[bot]'), false)
+),
+c AS (SELECT start_us, repo, count(*) AS event_count FROM w GROUP BY start_us, repo)
+SELECT timezone('UTC', make_timestamp(start_us)) AS window_start,
+       timezone('UTC', make_timestamp(start_us + 600000000)) AS window_end,
+       repo, event_count,
+       CAST(row_number() OVER (PARTITION BY start_us ORDER BY event_count DESC, repo) AS INTEGER) AS rank
+FROM c
+QUALIFY rank <= 10
+"""

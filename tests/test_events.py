@@ -23,6 +23,7 @@ CASES = [
     (event_jobs.run_language_activity_share, event_jobs.LANGUAGE_ACTIVITY_SHARE_SQL),
     (event_jobs.run_event_type_mix, event_jobs.EVENT_TYPE_MIX_SQL),
     (event_jobs.run_bot_activity_share, event_jobs.BOT_ACTIVITY_SHARE_SQL),
+    (event_jobs.run_trending_without_bots, event_jobs.TRENDING_WITHOUT_BOTS_SQL),
 ]
 
 
@@ -108,6 +109,8 @@ def test_types_and_bots(spark):
         for r in events.bot_activity(rows).collect()
     }
     assert bots == {"o/a": (3, 1, 1 / 3), "o/b": (2, 1, 0.5)}
+    people = sorted(r.offset for r in events.by_people(rows).collect())
+    assert people == [1, 2, 4]
     mix = events.event_type_mix(rows).where(F.col("window_start") == dt.datetime(2024, 12, 1))
     got = sorted(((r.event_type or ""), r.event_count, r.share) for r in mix.collect())
     assert got == [("", 2, 0.4), ("PushEvent", 2, 0.4), ("WatchEvent", 1, 0.2)]
