@@ -139,3 +139,29 @@ SELECT poll_id, fetched_at, fetched_at - INTERVAL 2 MINUTE AS cutoff,
             ELSE strftime(fetched_at - INTERVAL 2 MINUTE, '%Y-%m-%dT%H:%M:%S.%fZ') END AS cutoff_text
 FROM (SELECT DISTINCT poll_id, fetched_at FROM search_responses)
 """
+
+
+def run_daily_star_risers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 repositories that gained the most stars on each UTC day."""
+    return search.daily_star_risers(_observations(spark, tables_dir), 10)
+
+
+DAILY_STAR_RISERS_SQL = """
+WITH per_day AS (
+  SELECT full_name, CAST(observed_at AS DATE) AS day,
+         arg_min(stargazers_count, (observed_at, seq)) AS first_stars,
+         arg_max(stargazers_count, (observed_at, seq)) AS stars,
+         count(*) AS observations
+  FROM repo_observations WHERE stargazers_count IS NOT NULL
+  GROUP BY full_name, CAST(observed_at AS DATE)
+), gains AS (
+  SELECT full_name, day, stars, observations,
+         coalesce(lag(stars) OVER (PARTITION BY full_name ORDER BY day), first_stars) AS stars_before
+  FROM per_day
+)
+SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY stars - stars_before DESC, full_name) AS INTEGER)
+         AS rank,
+       full_name, stars_before, stars, stars - stars_before AS star_gain, observations
+FROM gains WHERE stars - stars_before > 0
+QUALIFY rank <= 10
+"""

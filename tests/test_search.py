@@ -89,3 +89,40 @@ def test_latest_state_ignores_late_landing(spark):
     row = search.latest_state(obs).collect()[0]
     assert row.stargazers_count == 8
     assert search.latest_state(obs).where(F.col("seq") == 1).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_daily_star_risers_matches_sql(spark, data_root, scale):
+    folder = f"{data_root}/{scale}"
+    assert_same(search_jobs.run_daily_star_risers(spark, folder), folder, search_jobs.DAILY_STAR_RISERS_SQL)
+
+
+def test_daily_gain_counts_from_the_previous_day(spark):
+    obs = _obs(
+        spark,
+        [
+            # seen on two days: the second day's gain starts from the first day's last count
+            ("o/two_days", "2024-12-01T08:00:00", None, 10),
+            ("o/two_days", "2024-12-01T20:00:00", None, 12),
+            ("o/two_days", "2024-12-02T09:00:00", None, 15),
+            # first seen on a day: the gain starts from its first count that day
+            ("o/new", "2024-12-02T01:00:00", None, 3),
+            ("o/new", "2024-12-02T23:00:00", None, 6),
+            # a late-landing row (higher seq, older time) does not set the day's last count
+            ("o/late", "2024-12-02T10:00:00", None, 9),
+            ("o/late", "2024-12-02T05:00:00", None, 1),
+            ("o/late", "2024-12-02T04:00:00", None, 2),
+            # an unknown star count is skipped; a fall is not ranked
+            ("o/fell", "2024-12-02T01:00:00", None, 8),
+            ("o/fell", "2024-12-02T02:00:00", None, None),
+            ("o/fell", "2024-12-02T03:00:00", None, 4),
+        ],
+    )
+    got = search.daily_star_risers(obs, 10).orderBy("day", "rank").collect()
+    assert [(str(r.day), r.rank, r.full_name, r.stars_before, r.stars, r.star_gain) for r in got] == [
+        ("2024-12-01", 1, "o/two_days", 10, 12, 2),
+        ("2024-12-02", 1, "o/late", 2, 9, 7),
+        ("2024-12-02", 2, "o/new", 3, 6, 3),
+        ("2024-12-02", 3, "o/two_days", 12, 15, 3),
+    ]
+    assert [r.observations for r in got] == [2, 3, 2, 1]
