@@ -107,7 +107,7 @@ def run_language_activity_share(spark: SparkSession, tables_dir: str) -> DataFra
     A repository's language is the one of its latest observation.
     """
     counts = run_sliding_event_counts(spark, tables_dir)
-    states = search.latest_state(read_table(spark, tables_dir, "repo_observations"))
+    states = search.latest_state(read_table(spark, tables_dir, "repo_observations"), columns=["language"])
     return events.language_share(counts, states)
 
 

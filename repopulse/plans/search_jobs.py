@@ -165,3 +165,19 @@ SELECT day, CAST(row_number() OVER (PARTITION BY day ORDER BY stars - stars_befo
 FROM gains WHERE stars - stars_before > 0
 QUALIFY rank <= 10
 """
+
+
+def run_top_per_language(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 10 most starred repositories of each language over all observations."""
+    return search.top_per_language(_observations(spark, tables_dir), None, 10)
+
+
+TOP_PER_LANGUAGE_SQL = f"""
+SELECT CAST(row_number() OVER (PARTITION BY language ORDER BY stargazers_count DESC, full_name) AS INTEGER)
+         AS rank,
+       name, full_name, CAST(NULL AS VARCHAR) AS html_url, description,
+       stargazers_count AS stars, forks_count AS forks, language, created_at, updated_at,
+       open_issues_count AS open_issues
+FROM ({LATEST_STATE_SQL}) WHERE stargazers_count > 0
+QUALIFY rank <= 10
+"""

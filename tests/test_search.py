@@ -126,3 +126,31 @@ def test_daily_gain_counts_from_the_previous_day(spark):
         ("2024-12-02", 3, "o/two_days", 12, 15, 3),
     ]
     assert [r.observations for r in got] == [2, 3, 2, 1]
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_top_per_language_matches_sql(spark, data_root, scale):
+    folder = f"{data_root}/{scale}"
+    assert_same(search_jobs.run_top_per_language(spark, folder), folder, search_jobs.TOP_PER_LANGUAGE_SQL)
+
+
+def test_language_comes_from_the_current_state(spark):
+    rows = [
+        (0, "o/moved", "Go", 5, "2024-12-01T00:00:00"),
+        (1, "o/moved", "Rust", 6, "2024-12-01T01:00:00"),
+        (2, "o/go", "Go", 9, "2024-12-01T00:00:00"),
+        (3, "o/none", None, 4, "2024-12-01T00:00:00"),
+        (4, "o/zero", "Go", 0, "2024-12-01T00:00:00"),
+    ]
+    obs = spark.createDataFrame(
+        [
+            (seq, T(observed), seq, name.split("/")[1], name, None, None, stars, 0, lang,
+             T("2020-01-01T00:00:00"), T("2024-01-01T00:00:00"), None, 0)
+            for seq, name, lang, stars, observed in rows
+        ],
+        REPO_OBSERVATION,
+    )
+    got = search.top_per_language(obs, None, 1).collect()
+    assert sorted((r.language or "", r.rank, r.full_name) for r in got) == [
+        ("", 1, "o/none"), ("Go", 1, "o/go"), ("Rust", 1, "o/moved"),
+    ]
