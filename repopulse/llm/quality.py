@@ -110,7 +110,7 @@ def _per_text(block: WordBlock, per_byte: np.ndarray) -> np.ndarray:
     return np.diff(np.concatenate([[0], np.cumsum(per_byte)])[block.offsets])
 
 
-def _word_bytes(block: WordBlock) -> np.ndarray:
+def _word_chars(block: WordBlock) -> np.ndarray:
     """Per text, the characters in words: bytes of words that do not continue a character."""
     continuing = np.concatenate([[0], np.cumsum((block.data & 0xC0) == 0x80)])
     ends = block.starts + block.lengths
@@ -118,6 +118,24 @@ def _word_bytes(block: WordBlock) -> np.ndarray:
     return np.bincount(block.text_of_word(), chars, minlength=block.texts).astype(np.int64)
 
 
+def _judge(block: WordBlock, weights: np.ndarray) -> dict[str, np.ndarray]:
+    grams, text = _grams(block)
+    size = np.maximum(np.bincount(text, minlength=block.texts), 1)
+    score = np.bincount(text, weights[grams], minlength=block.texts) / size
+    n_words, repeated = block.counts(), _repeated_words(block)
+    failed = (n_words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * n_words)
+    return {
+        "n_words": n_words,
+        "word_chars": _word_chars(block),
+        "n_symbols": _per_text(block, _SYMBOL[block.data]),
+        "n_dup_lines": np.array(_repeated_lines(block), np.int64),
+        "n_repeat_words": repeated,
+        "base_failed": failed,
+        "score": score,
+        "kept": ~failed & (score >= -TOLERANCE),
+    }
+
+
 def quality_rules(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text", limit: int = TRUSTED_LIMIT) -> DataFrame:
     """Judge every document; one row each, with its counts, its score and whether it is kept.
 
@@ -131,23 +149,8 @@ def quality_rules(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", t
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in word_blocks(batch["text"]):
-                grams, text = _grams(block)
-                size = np.maximum(np.bincount(text, minlength=block.texts), 1)
-                score = np.bincount(text, weights[grams], minlength=block.texts) / size
-                n_words, repeated = block.counts(), _repeated_words(block)
-                failed = (n_words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * n_words)
-                columns = [
-                    batch["id"].slice(block.row, block.texts),
-                    pa.array(n_words),
-                    pa.array(_word_bytes(block)),
-                    pa.array(_per_text(block, _SYMBOL[block.data])),
-                    pa.array(_repeated_lines(block), pa.int64()),
-                    pa.array(repeated),
-                    pa.array(failed),
-                    pa.array(score),
-                    pa.array(~failed & (score >= -TOLERANCE)),
-                ]
-                yield pa.RecordBatch.from_arrays(columns, schema.names)
+                columns = map(pa.array, _judge(block, weights).values())
+                yield pa.RecordBatch.from_arrays([batch["id"].slice(block.row, block.texts), *columns], schema.names)
 
     schema = T.StructType([T.StructField(id_col, docs.schema[id_col].dataType)])
     for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"):
@@ -156,6 +159,18 @@ def quality_rules(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", t
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(judge, schema)
 
 
+def good_documents(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text", limit: int = TRUSTED_LIMIT) -> DataFrame:
+    """The rows of `docs` that `quality_rules` keeps, with all their columns and without a shuffle."""
+    weights = gram_weights(docs, trusted, id_col, text_col, limit)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            kept = [_judge(block, weights)["kept"] for block in word_blocks(batch[text_col])]
+            yield batch.filter(pa.array(np.concatenate(kept))) if kept else batch
+
+    return docs.mapInArrow(keep, docs.schema)
+
+
 def run_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Judge all documents against those labelled as good."""
     docs = spark.read.parquet(table_path(tables_dir, "documents"))

@@ -97,12 +97,10 @@ def _listed(spans: Column) -> Column:
     return F.array_join(F.transform(F.array_sort(spans), lambda s: F.concat_ws(":", names[s["kind"]], s["start"], s["end"])), ",")
 
 
-def secret_scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Find secrets in every text; one row per document.
+def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Places of secrets per row: `id`, `text_hash`, and the arrays `strong` and `added`.
 
-    Columns: the id, a count per strong kind, `strong_spans` and `spans`, both as
-    `kind:start:end` by start, comma-joined.  A null text has none.  Rows are told apart by
-    id and text, so repeated rows and ids get their own results.
+    Rows are told apart by id and text, so repeated rows and ids get their own results.
     """
     checkpoint_root(docs.sparkSession)
     text = F.col("text")
@@ -117,15 +115,37 @@ def secret_scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     added = linked_parts(parts).groupBy("id", "text_hash").agg(F.collect_set(F.struct("start", "kind", "end")).alias("added"))
     added = added.withColumnsRenamed({"id": "added_id", "text_hash": "added_hash"})
     every = scanned.join(added, F.col("id").eqNullSafe(F.col("added_id")) & (F.col("text_hash") == F.col("added_hash")), "left")
+    return every.select("id", "text_hash", "strong", F.coalesce("added", F.array().cast(_SPAN)).alias("added"))
+
+
+def secret_scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Find secrets in every text; one row per document.
+
+    Columns: the id, a count per strong kind, `strong_spans` and `spans`, both as
+    `kind:start:end` by start, comma-joined.  A null text has none.
+    """
     counts = [F.expr(f"cast(size(filter(strong, s -> s.kind = {KINDS.index(kind)})) as long) n_{kind}") for kind, *_ in STRONG]
-    return every.select(
-        F.col("id").alias(id_col),
-        *counts,
-        _listed(F.col("strong")).alias("strong_spans"),
-        _listed(F.concat("strong", F.coalesce("added", F.array().cast(_SPAN)))).alias("spans"),
+    return find_secrets(docs, id_col, text_col).select(
+        F.col("id").alias(id_col), *counts, _listed(F.col("strong")).alias("strong_spans"), _listed(F.concat("strong", "added")).alias("spans")
     )
 
 
+def redact_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", mark: str = "[secret]") -> DataFrame:
+    """All rows and columns of `docs`, with a mark in the place of each secret."""
+    spans = F.array_sort(F.concat("strong", "added"))
+    found = find_secrets(docs, id_col, text_col).select("id", "text_hash", spans.alias("spans")).where(F.size("spans") > 0).distinct()
+    text = F.col(text_col)
+
+    def step(state: Column, span: Column) -> Column:
+        before = F.when(span["start"] >= state["at"], F.concat(text.substr(state["at"] + 1, span["start"] - state["at"]), F.lit(mark))).otherwise("")
+        return F.struct(F.greatest(state["at"], span["end"]).alias("at"), F.concat(state["out"], before).alias("out"))
+
+    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    short = F.aggregate("spans", start, step, lambda s: F.concat(s["out"], text.substr(s["at"] + 1, F.length(text))))
+    rows = docs.alias("d").join(found.alias("f"), F.col(f"d.{id_col}").eqNullSafe(F.col("f.id")) & (F.xxhash64(f"d.{text_col}") == F.col("f.text_hash")), "left")
+    return rows.select(*(F.when(F.col("spans").isNotNull(), short).otherwise(text).alias(c) if c == text_col else F.col(f"d.{c}") for c in docs.columns))
+
+
 def run_secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scan all documents; the strong spans are given as a digest."""
     found = secret_scan(spark.read.parquet(table_path(tables_dir, "documents")))

@@ -239,6 +239,13 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     )
 
 
+def one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", words: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
+    """The rows of `docs` without near copies: of each group of linked texts, that with the least id stays."""
+    groups = similar_texts(docs, id_col, text_col, words, percent)
+    spare = groups.where(F.col("component_id") != F.col(id_col)).select(id_col)
+    return docs.join(spare, id_col, "left_anti").select(docs.columns).dropDuplicates([id_col, text_col])
+
+
 def run_similar_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group all documents that share at least 90 % of their three-word shingles."""
     return similar_texts(spark.read.parquet(table_path(tables_dir, "documents")), words=3, percent=90)
