@@ -176,10 +176,11 @@ def drop_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: st
     texts = docs.select(key.alias("key"), F.col(text_col).alias("text"))
     kept = [c for c in docs.columns if c not in (text_col, "n_words", "n_removed")]
     nodes = repeated_nodes(texts, window)
-    windows = texts.join(nodes, "key").mapInArrow(_window_rows(window), "window long, key long, place int")
+    # the other columns go along unused, so that one shuffle of the texts serves both joins
+    full = docs.select(key.alias("key"), F.col(text_col).alias("text"), F.struct(*kept).alias("rest"))
+    windows = full.join(nodes, "key").mapInArrow(_window_rows(window), "window long, key long, place int")
     again = windows.groupBy("window").count().where("count > 1").select("window")
     found = windows.join(again, "window").groupBy("key").agg(F.collect_list("place").alias("places"))
-    full = docs.select(key.alias("key"), F.col(text_col).alias("text"), F.struct(*kept).alias("rest"))
     marked = full.join(nodes, "key", "left").join(found, "key", "left").select("rest", "text", "nodes", "places")
 
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
