@@ -29,7 +29,7 @@ CAPACITY = 2048
 #: The id that ends each document.
 END_ID = 1
 #: Words whose ids a worker remembers, and the longest such word.
-KNOWN_WORDS, KNOWN_LENGTH = 500_000, 40
+KNOWN_WORDS, KNOWN_LENGTH = 1_000_000, 40
 #: Tails that one task ranks together at most, on average.
 RANK_GROUP = 1 << 16
 
@@ -37,29 +37,37 @@ RANK_GROUP = 1 << 16
 class WordIds:
     """Token ids of texts, through the ids of their words.
 
-    The vocabulary drops white space and never joins text across it, so a text's
-    ids are those of its words in a row.  Each distinct word is encoded once.
+    The vocabulary knows no capitals, drops white space and never joins text across
+    it, so a text's ids are those of its words in a row.  It also parts letters from
+    marks, so a word before a comma or full stop has the ids it has elsewhere.  Each
+    distinct word is encoded once.
     """
 
     def __init__(self, vocabulary: str) -> None:
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.known: dict[str, bytes] = {"": b""}
+        self.known: dict[bytes, bytes] = {}
 
-    def _encode(self, words: list[str]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+    def _learn(self, words: list[bytes]) -> None:
+        found = self.tokenizer.encode_batch_fast([word.decode() for word in words], add_special_tokens=False)
+        self.known.update(zip(words, (np.array(x.ids, "<u4").tobytes() for x in found)))
 
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
+    def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers."""
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = list(set().union(*split).difference(self.known))
-        if len(self.known) + len(new) > KNOWN_WORDS:
-            self.known = {"": b""}
-            new = list(set().union(*split).difference(self.known))
-        ids = dict(zip(new, self._encode(new)))
-        self.known.update((word, x) for word, x in ids.items() if len(word) <= KNOWN_LENGTH)
-        for words in split:
-            yield b"".join([self.known[w] if w in self.known else ids[w] for w in words])
+        # special tokens are told by their case, and start with "<|"
+        split = [(text if b"<|" in text else text.lower()).split() for text in texts]
+        if len(self.known) > KNOWN_WORDS:
+            self.known.clear()
+        known = self.known
+        new = {word for words in split for word in words if word not in known}
+        marked = {word for word in new if word[-1:] in (b",", b".") and word[-2:-1].isalpha()}
+        parts = (new - marked) | {word[:-1] for word in marked} | {word[-1:] for word in marked}
+        self._learn([word for word in parts if word not in known])
+        known.update((word, known[word[:-1]] + known[word[-1:]]) for word in marked)
+        ids = [b"".join(map(known.__getitem__, words)) for words in split]
+        for word in new:
+            if len(word) > KNOWN_LENGTH:
+                del known[word]
+        return ids
 
 
 @lru_cache(maxsize=1)
@@ -83,7 +91,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
         end = np.array([END_ID], "<u4").tobytes()
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
-                ids, texts = batch["id"].slice(at, 500), batch["text"].slice(at, 500).fill_null("").to_pylist()
+                ids, texts = batch["id"].slice(at, 500), batch["text"].slice(at, 500).fill_null("").cast(pa.binary()).to_pylist()
                 rows: list[tuple[int, int, int, int, int]] = []
                 for i, data in enumerate(words.encode(texts)):
                     data = memoryview(data + end)
