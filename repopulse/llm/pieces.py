@@ -26,11 +26,11 @@ from repopulse.session import table_path
 #: How the vocabulary writes a space.
 SPACE = "▁"
 #: Words whose pieces a worker remembers, and the longest such word.
-KNOWN_WORDS, KNOWN_LENGTH = 500_000, 40
+KNOWN_WORDS, KNOWN_LENGTH = 1_000_000, 40
 #: Characters between two looks for a boundary that all paths share.
 LOOK = 64
 
-_WORD = re.compile(r" *[^ ]+| +")
+_WORD = re.compile(r" *[^ \n]+|\n| +")
 
 
 class Pieces:
@@ -43,8 +43,8 @@ class Pieces:
 
     def __init__(self, model: bytes) -> None:
         vocabulary = SentencePieceProcessor(model_proto=model)
-        self.scores: dict[str, tuple[float, int]] = {}
-        self.starts: set[str] = set()
+        #: Log probability and id of each piece; beginnings of pieces that are none themselves can't win.
+        self.pieces: dict[str, tuple[float, int]] = {}
         self.bytes = [0] * 256
         self.spelled = [b""] * vocabulary.vocab_size()
         usable = []
@@ -57,46 +57,48 @@ class Pieces:
                 usable.append((-vocabulary.get_score(i), i, piece))
                 self.spelled[i] = piece.replace(SPACE, " ").encode()
         for rank, (_, i, piece) in enumerate(sorted(usable), 1):
-            self.scores[piece] = (-math.log(rank), i)
-            self.starts.update(piece[:end] for end in range(1, len(piece) + 1))
+            self.pieces[piece] = (-math.log(rank), i)
+            for end in range(1, len(piece)):
+                self.pieces.setdefault(piece[:end], (-math.inf, 0))
         self.spelled_out = -2 * math.log(len(usable) + 1)  # per byte of a character without a piece
-        if any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.scores):
-            raise ValueError("the vocabulary has pieces that go on into the next word")
+        if any(re.search(f"[^{SPACE}]{SPACE}|.\n|\n.", piece, re.S) for piece in self.pieces):
+            raise ValueError("the vocabulary has pieces that go on into the next word or line")
+        self.longest = max(map(len, self.pieces), default=1)
         self.known: dict[str, bytes] = {}
 
     def search(self, text: str) -> Iterator[int]:
         """Ids of the most likely pieces of a text, given out as soon as they are certain."""
+        get, nothing, lowest = self.pieces.get, (None, 0), -math.inf
         base, best, back = 0, [0.0], [(0, 0)]  # scores and last steps of paths that end at base, base + 1, ...
         for at in range(len(text)):
-            if at > base and (len(best) == at - base + 1 or not (at - base) % LOOK):
-                ends = {end for end in range(at - base, len(best)) if best[end] > -math.inf}
-                while len(ends) > 1:
+            start = at - base
+            if start >= LOOK and not start % LOOK:
+                ends = {end for end in range(start, len(best)) if best[end] > lowest}
+                while len(ends) > 1:  # go back from the last end until all paths meet
                     last = max(ends)
                     ends = ends - {last} | {back[last][0]}
                 shared = ends.pop()
                 if shared:
                     yield from self._ids(text, base, shared, back)
-                    base, best = base + shared, best[shared:]
-                    back = [(max(start - shared, 0), i) for start, i in back[shared:]]
-            here, end = best[at - base], at + 1
-            char = text[at]
-            if char not in self.scores:
-                self._offer(best, back, at - base, end - base, here + self.spelled_out * len(char.encode()), -1)
-            while end <= len(text) and (piece := text[at:end]) in self.starts:
-                if piece in self.scores:
-                    score, i = self.scores[piece]
-                    self._offer(best, back, at - base, end - base, here + score, i)
+                    base, start, best = base + shared, start - shared, best[shared:]
+                    back = [(begin - shared, i) for begin, i in back[shared:]]
+            if len(best) <= start + self.longest:
+                best += [lowest] * (LOOK + self.longest)
+                back += [(0, 0)] * (LOOK + self.longest)
+            here = best[start]
+            score, i = get(text[at], nothing)
+            if i < 1:
+                score, i = self.spelled_out * len(text[at].encode()), -1
+            end = start + 1
+            while score is not None:
+                if here + score > best[end]:
+                    best[end], back[end] = here + score, (start, i)
+                if at - start + end >= len(text):
+                    break
                 end += 1
+                score, i = get(text[at : at - start + end], nothing)
         yield from self._ids(text, base, len(text) - base, back)
 
-    @staticmethod
-    def _offer(best: list[float], back: list[tuple[int, int]], start: int, end: int, score: float, i: int) -> None:
-        while len(best) <= end:
-            best.append(-math.inf)
-            back.append((0, 0))
-        if score > best[end]:
-            best[end], back[end] = score, (start, i)
-
     def _ids(self, text: str, base: int, end: int, back: list[tuple[int, int]]) -> list[int]:
         out: list[int] = []
         while end:
@@ -173,7 +175,8 @@ def decode_pieces(encoded: DataFrame, vocabulary: str) -> DataFrame:
         for batch in batches:
             for at in range(0, batch.num_rows, 200):
                 part = batch.slice(at, 200)
-                texts = [None if ids is None else pieces.decode(ids) for ids in part["ids"].to_pylist()]
+                ids, ends = part["ids"].flatten().to_numpy(), np.cumsum(part["ids"].value_lengths().fill_null(0).to_numpy())
+                texts = [pieces.decode(x.tolist()) if valid.as_py() else None for x, valid in zip(np.split(ids, ends[:-1]), part["ids"].is_valid())]
                 yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], schema.names)
 
     schema = T.StructType([*encoded.schema.fields, T.StructField("text", T.StringType())])
