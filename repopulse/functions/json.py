@@ -21,12 +21,32 @@ def utf8_text(value: Column) -> Column:
     return F.when(F.is_valid_utf8(value), value.cast("string"))
 
 
+# Closes the array that a text is parsed in; see ``_in_array``.
+_END = "end of text \u241e"
+
+
+def _in_array(text: Column) -> Column:
+    """A text parsed as the first of two array elements, the second being a marker.
+
+    Spark's parser reads one value and ignores what follows it.  Inside an
+    array, anything after the value spoils the array or moves the marker.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+
+
+def _whole(wrapped: Column) -> Column:
+    """The value parsed by ``_in_array`` when it was the whole text, else null."""
+    marked = F.try_variant_get(wrapped, "$[1]", "string") == F.lit(_END)
+    two = F.try_variant_get(wrapped, "$[2]", "variant").isNull()
+    return F.when(marked & two, F.variant_get(wrapped, "$[0]", "variant"))
+
+
 def parse(text: Column) -> Column:
-    """Text parsed as one JSON value (VARIANT); null when it does not parse.
+    """Text parsed as exactly one JSON value (VARIANT); null when it is anything else.
 
     The JSON literal ``null`` parses to a variant null, not to SQL NULL.
     """
-    return F.try_parse_json(text)
+    return _whole(_in_array(text))
 
 
 def with_parsed(df: DataFrame, text: Column, name: str = "doc") -> DataFrame:
@@ -39,7 +59,8 @@ def with_parsed(df: DataFrame, text: Column, name: str = "doc") -> DataFrame:
     lost) cannot be copied that way: later filters and projections read the
     parsed value instead of parsing again.
     """
-    return df.select("*", F.inline(F.array(F.struct(parse(text).alias(name)))))
+    wrapped = df.select("*", F.inline(F.array(F.struct(_in_array(text).alias("__wrapped")))))
+    return wrapped.select("*", F.inline(F.array(F.struct(_whole(F.col("__wrapped")).alias(name))))).drop("__wrapped")
 
 
 def node(doc: Column, path: str) -> Column:

@@ -22,7 +22,7 @@ Plan, designed to avoid one task per repository holding its whole history:
    the block and is dropped.  This keeps the expansion near ``n`` rows per
    tick instead of one row per repository and tick, which would grow with
    repositories times ticks.  The per-block thresholds are one row per block,
-   a count known before the job runs, so they are broadcast when small.
+   a count known before the job runs, so they are broadcast.
 4. The remaining states are expanded over their ticks within the block
    (rolling: only those within the lookback after the push), and a per-tick
    ``row_number() <= n`` (a WindowGroupLimit) keeps the top ``n`` before the
@@ -41,8 +41,6 @@ from repopulse.operators.search import OBSERVATION_COLUMNS, board_columns, star_
 DEFAULT_INTERVAL = dt.timedelta(minutes=2)
 DEFAULT_LOOKBACK = dt.timedelta(minutes=2)
 DEFAULT_BLOCK = 64
-# Per-block thresholds are broadcast up to this many blocks (about 100 bytes each).
-BROADCAST_BLOCKS = 200_000
 
 
 def _micros(delta: dt.timedelta) -> int:
@@ -103,9 +101,8 @@ def _prune_by_block(states: DataFrame, n: int, block: int, last_index: int) -> D
         .where(F.col("__r") == n)
         .select("block", _order_key().alias("__threshold"))
     )
-    if last_index // block + 1 <= BROADCAST_BLOCKS:
-        thresholds = F.broadcast(thresholds)
-    kept = blocked.join(thresholds, "block", "left").where(
+    # one row per block: thousands for a year of two-minute ticks
+    kept = blocked.join(F.broadcast(thresholds), "block", "left").where(
         F.col("__threshold").isNull() | (_order_key() <= F.col("__threshold"))
     )
     return kept.withColumn(
@@ -142,12 +139,7 @@ def leaderboard(
         last = F.least(F.col("last_tick"), _ceil_div(push_rel, step) - 1)
         states = states.where(F.col("pushed_at").isNotNull())
     states = states.where(F.col("first_tick") <= last).withColumn("last_tick", last)
-    if mode == "anchored" or _micros(lookback) // step >= block:
-        expanded = _prune_by_block(states, n, block, _micros(end - start) // step)
-    else:
-        # A rolling state stays on the board for fewer ticks than a block holds,
-        # so there is nothing to prune.
-        expanded = states.withColumn("tick_index", F.explode(F.sequence("first_tick", "last_tick")))
+    expanded = _prune_by_block(states, n, block, _micros(end - start) // step)
     w = Window.partitionBy("tick_index").orderBy(*star_order())
     top = expanded.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= n)
     tick = F.timestamp_micros(start_us + F.col("tick_index") * F.lit(step))

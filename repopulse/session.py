@@ -15,9 +15,11 @@ def use_utc(spark: SparkSession) -> None:
     """Pin the session time zone to UTC.
 
     Feed times are UTC instants and the archive renders them as UTC text, so
-    every job runs in a UTC session.
+    every job runs in a UTC session.  Messages may also repeat a key within one
+    JSON object; the last one counts.
     """
     spark.conf.set("spark.sql.session.timeZone", "UTC")
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def checkpoint_root(spark: SparkSession) -> str:

@@ -16,11 +16,24 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def time_bounds(df: DataFrame, column: str) -> tuple[dt.datetime, dt.datetime]:
-    """The least and greatest value of a time column (one small aggregate, two scalars)."""
-    row = df.agg(F.min(column).alias("lo"), F.max(column).alias("hi")).first()
+    """The least and greatest value of a time column, in UTC (one small aggregate, two scalars)."""
+    row = df.agg(F.unix_micros(F.min(column)).alias("lo"), F.unix_micros(F.max(column)).alias("hi")).first()
     if row is None or row["lo"] is None:
         raise ValueError(f"{column} holds no values")
-    return row["lo"], row["hi"]
+    epoch = dt.datetime(1970, 1, 1, tzinfo=dt.UTC)
+    return epoch + dt.timedelta(microseconds=row["lo"]), epoch + dt.timedelta(microseconds=row["hi"])
+
+
+def landing_place(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str | None]:
+    """The folder to stream a stored table from, and the file name to watch for in it.
+
+    A table may be a folder of part files or a single file beside other tables.
+    """
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, name))
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isDirectory():
+        return table_path(tables_dir, name), None
+    return tables_dir, f"{name}.parquet"
 
 
 def stream_table(
