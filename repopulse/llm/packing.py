@@ -29,7 +29,7 @@ CAPACITY = 2048
 #: The id that ends each document.
 END_ID = 1
 #: Words whose ids a worker remembers, and the longest such word.
-KNOWN_WORDS, KNOWN_LENGTH = 1_000_000, 40
+KNOWN_WORDS, KNOWN_LENGTH = 400_000, 40
 #: Tails that one task ranks together at most, on average.
 RANK_GROUP = 1 << 16
 
@@ -46,10 +46,26 @@ class WordIds:
     def __init__(self, vocabulary: str) -> None:
         self.tokenizer = Tokenizer.from_str(vocabulary)
         self.known: dict[bytes, bytes] = {}
+        vocabulary_ids = self.tokenizer.get_vocab()
+        self.closes = np.zeros(max(vocabulary_ids.values()) + 1, bool)
+        self.closes[[i for token, i in vocabulary_ids.items() if token.endswith("</w>")]] = True
 
     def _learn(self, words: list[bytes]) -> None:
-        found = self.tokenizer.encode_batch_fast([word.decode() for word in words], add_special_tokens=False)
-        self.known.update(zip(words, (np.array(x.ids, "<u4").tobytes() for x in found)))
+        """Encode words; those of letters alone go in long rows, as each ends with its only closing token."""
+        texts = [word.decode() for word in words]
+        letters = [text for text in texts if text.isalpha()]
+        others = [text for text in texts if not text.isalpha()]
+        rows = [letters[at : at + 1000] for at in range(0, len(letters), 1000)]
+        encoded = self.tokenizer.encode_batch_fast([" ".join(row) for row in rows] + others, add_special_tokens=False)
+        for row, found in zip(rows, encoded):
+            ids = np.array(found.ids, "<u4")
+            ends = (4 * (np.flatnonzero(self.closes[ids]) + 1)).tolist()
+            if len(ends) != len(row):
+                raise ValueError("the vocabulary splits words of letters")
+            data = ids.tobytes()
+            self.known.update((word.encode(), data[start:end]) for word, start, end in zip(row, [0, *ends], ends))
+        for word, found in zip(others, encoded[len(rows) :]):
+            self.known[word.encode()] = np.array(found.ids, "<u4").tobytes()
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers."""
@@ -58,16 +74,19 @@ class WordIds:
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
         known = self.known
-        new = {word for words in split for word in words if word not in known}
+        ids = [list(map(known.get, words)) for words in split]
+        gaps = [i for i, found in enumerate(ids) if None in found]
+        new = {word for i in gaps for word, found in zip(split[i], ids[i]) if found is None}
         marked = {word for word in new if word[-1:] in (b",", b".") and word[-2:-1].isalpha()}
         parts = (new - marked) | {word[:-1] for word in marked} | {word[-1:] for word in marked}
         self._learn([word for word in parts if word not in known])
         known.update((word, known[word[:-1]] + known[word[-1:]]) for word in marked)
-        ids = [b"".join(map(known.__getitem__, words)) for words in split]
+        for i in gaps:
+            ids[i] = list(map(known.__getitem__, split[i]))
         for word in new:
             if len(word) > KNOWN_LENGTH:
                 del known[word]
-        return ids
+        return list(map(b"".join, ids))
 
 
 @lru_cache(maxsize=1)
