@@ -100,6 +100,8 @@ def _linked(pivots: np.ndarray, least: float):
         np.fill_diagonal(close, False)
         if i != j:
             close &= own[:, None] != own[None, :]
+        if not close.any():  # most lists hold vectors that share pivots by chance
+            return pa.table({name: pa.array([], pa.int64()) for name in ("a", "b", "links")})
         held = np.zeros((len(ids), max(PIVOTS, NEAREST)), np.float32)
         np.put_along_axis(held, nearest_pivots(vectors, pivots), 1, axis=1)
         last = number & ((1 << _ROW_BITS) - 1)
