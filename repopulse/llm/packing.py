@@ -14,22 +14,29 @@ import zlib
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
 from repopulse.session import checkpoint_root, table_path
 
 CAPACITY = 2048
 #: The id that ends each document.
 END_ID = 1
-#: Words whose ids a worker remembers, and the longest such word.
-KNOWN_WORDS, KNOWN_LENGTH = 400_000, 40
+#: Bytes of text whose different words are encoded once.
+BLOCK_BYTES = 16_000_000
+#: Words that the tokenizer gets at a time, which bounds the memory of its results.
+LEARNED_TOGETHER = 10_000
+#: Lower-case Latin letters, perhaps with a comma or full stop.
+PLAIN_WORD = "^[a-zß-öø-ÿ]+[,.]?$"
 #: Tails that one task ranks together at most, on average.
 RANK_GROUP = 1 << 16
 
@@ -39,59 +46,72 @@ class WordIds:
 
     The vocabulary knows no capitals, drops white space and never joins text across
     it, so a text's ids are those of its words in a row.  It also parts letters from
-    marks, so a word before a comma or full stop has the ids it has elsewhere.  Each
-    distinct word is encoded once.
+    marks.  Each different word of a block of texts is encoded once; nothing is kept
+    from one block to the next.
     """
 
     def __init__(self, vocabulary: str) -> None:
         self.tokenizer = Tokenizer.from_str(vocabulary)
-        self.known: dict[bytes, bytes] = {}
+        # the same vocabulary for words that need no preparation
+        self.plain = Tokenizer(self.tokenizer.model)
+        self.plain.pre_tokenizer = Sequence([WhitespaceSplit(), ByteLevel(add_prefix_space=False, use_regex=False)])
         vocabulary_ids = self.tokenizer.get_vocab()
         self.closes = np.zeros(max(vocabulary_ids.values()) + 1, bool)
         self.closes[[i for token, i in vocabulary_ids.items() if token.endswith("</w>")]] = True
 
-    def _learn(self, words: list[bytes]) -> None:
-        """Encode words; those of letters alone go in long rows, as each ends with its only closing token."""
-        texts = [word.decode() for word in words]
-        letters = [text for text in texts if text.isalpha()]
-        others = [text for text in texts if not text.isalpha()]
-        rows = [letters[at : at + 1000] for at in range(0, len(letters), 1000)]
-        encoded = self.tokenizer.encode_batch_fast([" ".join(row) for row in rows] + others, add_special_tokens=False)
-        for row, found in zip(rows, encoded):
-            ids = np.array(found.ids, "<u4")
-            ends = (4 * (np.flatnonzero(self.closes[ids]) + 1)).tolist()
-            if len(ends) != len(row):
-                raise ValueError("the vocabulary splits words of letters")
-            data = ids.tobytes()
-            self.known.update((word.encode(), data[start:end]) for word, start, end in zip(row, [0, *ends], ends))
-        for word, found in zip(others, encoded[len(rows) :]):
-            self.known[word.encode()] = np.array(found.ids, "<u4").tobytes()
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
+    def _plain_words(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words that match `PLAIN_WORD`, and how many each has; long rows are encoded at once."""
+        spaced = pc.replace_substring_regex(words, "([,.])$", r" \1")
+        parts = 1 + pc.not_equal(pc.binary_length(spaced), pc.binary_length(words)).to_numpy(zero_copy_only=False)
+        rows = [" ".join(spaced.slice(at, 1000).to_pylist()) for at in range(0, len(spaced), 1000)]
+        ids = np.concatenate([np.array(row.ids, np.uint32) for row in self.plain.encode_batch_fast(rows)])
+        ends = np.flatnonzero(self.closes[ids]) + 1  # each part ends with its only closing token
+        if len(ends) != parts.sum():
+            raise ValueError("the vocabulary does not close every word")
+        return ids, np.diff(ends[np.cumsum(parts) - 1], prepend=0)
+
+    def _learn(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word."""
+        plain = pc.match_substring_regex(words, PLAIN_WORD)
+        order = np.argsort(~plain.to_numpy(zero_copy_only=False), kind="stable")
+        ids, sizes = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        plain_words, others = words.filter(plain), words.filter(pc.invert(plain))
+        for at in range(0, len(plain_words), LEARNED_TOGETHER):
+            found, size = self._plain_words(plain_words.slice(at, LEARNED_TOGETHER))
+            ids.append(found)
+            sizes.append(size)
+        for at in range(0, len(others), LEARNED_TOGETHER):
+            encoded = [word.ids for word in self.tokenizer.encode_batch_fast(others.slice(at, LEARNED_TOGETHER).to_pylist(), add_special_tokens=False)]
+            ids.append(np.fromiter(chain.from_iterable(encoded), np.uint32))
+            sizes.append(np.fromiter(map(len, encoded), np.int64))
+        offsets = np.append(0, np.cumsum(np.concatenate(sizes))).astype(np.int32)
+        places = np.empty(len(words), np.int64)
+        places[order] = np.arange(len(words))
+        return pa.ListArray.from_arrays(offsets, np.concatenate(ids)).take(pa.array(places))
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
         """The ids of each text as little-endian 32-bit numbers."""
         # special tokens are told by their case, and start with "<|"
-        split = [(text if b"<|" in text else text.lower()).split() for text in texts]
-        if len(self.known) > KNOWN_WORDS:
-            self.known.clear()
-        known = self.known
-        ids = [list(map(known.get, words)) for words in split]
-        gaps = [i for i, found in enumerate(ids) if None in found]
-        new = {word for i in gaps for word, found in zip(split[i], ids[i]) if found is None}
-        marked = {word for word in new if word[-1:] in (b",", b".") and word[-2:-1].isalpha()}
-        parts = (new - marked) | {word[:-1] for word in marked} | {word[-1:] for word in marked}
-        self._learn([word for word in parts if word not in known])
-        known.update((word, known[word[:-1]] + known[word[-1:]]) for word in marked)
-        for i in gaps:
-            ids[i] = list(map(known.__getitem__, split[i]))
-        for word in new:
-            if len(word) > KNOWN_LENGTH:
-                del known[word]
-        return list(map(b"".join, ids))
+        texts = pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts))
+        split = pc.ascii_split_whitespace(texts)
+        words = split.flatten().dictionary_encode()
+        ids = self._learn(words.dictionary).take(words.indices)
+        ends = ids.offsets.to_numpy()[split.offsets.to_numpy() - split.offsets[0].as_py()]
+        data = ids.values.to_numpy().astype("<u4", copy=False)
+        return [data[start:end].tobytes() for start, end in zip(ends[:-1].tolist(), ends[1:].tolist())]
+
+
+def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, pa.Array]]:
+    """Cut a column of texts into blocks of about equal bytes, each with the row that it starts at."""
+    ends = np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False), dtype=np.int64)
+    cuts = np.flatnonzero(np.diff(ends // block_bytes, prepend=0)).tolist()
+    for start, end in pairwise(sorted({0, *cuts, len(texts)})):
+        yield start, texts.slice(start, end - start)
 
 
 @lru_cache(maxsize=1)
 def _word_ids(vocabulary: str) -> WordIds:
-    """One per worker process, so that what it has learned outlives a task."""
+    """One per worker process, as reading the vocabulary takes a while."""
     return WordIds(vocabulary)
 
 
@@ -109,8 +129,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
         words = _word_ids(vocabulary)
         end = np.array([END_ID], "<u4").tobytes()
         for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                ids, texts = batch["id"].slice(at, 500), batch["text"].slice(at, 500).fill_null("").cast(pa.binary()).to_pylist()
+            for at, texts in text_blocks(batch["text"].fill_null("")):
+                ids = batch["id"].slice(at, len(texts))
                 rows: list[tuple[int, int, int, int, int]] = []
                 for i, data in enumerate(words.encode(texts)):
                     data = memoryview(data + end)
