@@ -16,7 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -205,11 +205,17 @@ def similar_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     indexed = index_sets(docs, id_col, text_col, words, percent).checkpoint()
     held = indexed.where("n_shingles > 0 and id is not null")
     sets = held.groupBy("set_hash", "n_shingles").agg(F.min("id").cast("long").alias("set_id"), F.any_value("bitmap").alias("bitmap"), F.any_value("entries").alias("entries"))
-    filed = sets.select("set_id", F.explode("entries").alias("entry")).repartition("entry")
-    shared = filed.groupBy("entry").agg(F.count("*").alias("size"), F.min("set_id").alias("a"), F.max("set_id").alias("b"), F.sum(F.xxhash64("set_id").cast("decimal(20,0)")).alias("members"))
+    # entries of one set alone, which most are, go before anything else is done with them
+    several = (
+        sets.select("set_id", F.explode("entries").alias("entry"))
+        .withColumn("size", F.count("*").over(Window.partitionBy("entry")))
+        .where("size > 1")
+        .checkpoint()
+    )
+    shared = several.groupBy("entry", "size").agg(F.min("set_id").alias("a"), F.max("set_id").alias("b"), F.sum(F.xxhash64("set_id").cast("decimal(20,0)")).alias("members"))
     # groups with the same members are compared once
-    shared = shared.where("size > 1").groupBy("size", "members").agg(F.min_by(F.struct("entry", "a", "b"), "entry").alias("g")).select("size", "g.*").checkpoint()
-    grouped = filed.join(shared.where("size > 2").select("entry", "size"), "entry").checkpoint()
+    shared = shared.groupBy("size", "members").agg(F.min_by(F.struct("entry", "a", "b"), "entry").alias("g")).select("size", "g.*").checkpoint()
+    grouped = several.join(shared.where("size > 2").select("entry"), "entry").checkpoint()
     couples = shared.where("size = 2").select("a", "b")
 
     involved = grouped.select("set_id").union(couples.select("a")).union(couples.select("b")).distinct()
