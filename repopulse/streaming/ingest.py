@@ -106,10 +106,12 @@ REJECTED_MESSAGE = "partition int, offset bigint, timestamp timestamp, reason st
 
 
 def archived_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows archived by ``start_archive_stream``."""
-    return spark.read.schema(ARCHIVED_ROW).parquet(f"{folder}/rows").drop("batch")
+    """Rows archived by ``start_archive_stream``; those of a message archived again count once."""
+    rows = spark.read.schema(ARCHIVED_ROW).parquet(f"{folder}/rows").drop("batch")
+    return rows.dropDuplicates(["snapshot_partition", "snapshot_offset", "rank"])
 
 
 def archived_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages quarantined by ``start_archive_stream``, with the reason."""
-    return spark.read.schema(REJECTED_MESSAGE).parquet(f"{folder}/rejects").drop("batch")
+    """Messages quarantined by ``start_archive_stream``, each once, with the reason."""
+    rejects = spark.read.schema(REJECTED_MESSAGE).parquet(f"{folder}/rejects").drop("batch")
+    return rejects.dropDuplicates(["partition", "offset"])

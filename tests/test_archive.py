@@ -14,6 +14,7 @@ from repopulse.operators import messages
 from repopulse.plans import archive_jobs, leaderboard_jobs
 from repopulse.schemas import SNAPSHOT, TOPIC_MESSAGE
 from repopulse.sources import csv_archive
+from repopulse.streaming import ingest
 from tests.oracle import assert_same
 
 CASES = [
@@ -86,3 +87,23 @@ def test_snapshots_keep_array_order_and_same_second(spark, scratch):
     assert sorted(r.record_count for r in again) == [0, 1, 3]
     assert len([f for f in os.listdir(scratch) if f.startswith("stream_")]) == 2
     assert messages.batch_counts(msgs).count() == 3
+
+
+def _made_up_messages(spark, values):
+    t = dt.datetime(2024, 12, 1, 0, 0, 1)
+    rows = [(None, v, "repo-search", 0, i, t + dt.timedelta(seconds=i // 2), 0) for i, v in enumerate(values)]
+    return spark.createDataFrame(rows, TOPIC_MESSAGE)
+
+
+def test_an_empty_last_message_wins_its_second(spark, scratch):
+    msgs = _made_up_messages(spark, [b'[{"name": "old"}]', b"[]", b'[{"name": "kept"}]', b"{bad"])
+    archive_jobs.write_second_named_snapshots(msgs, scratch)
+    assert [r.name for r in archive_jobs.scan_archive(spark, scratch).collect()] == ["kept"]
+
+
+def test_messages_archived_again_in_another_batch_count_once(spark, scratch):
+    msgs = _made_up_messages(spark, [b'[{"name": "a"}, {"name": "a"}]', b"{bad"])
+    for batch_id in (0, 7):
+        ingest.archive_batch(msgs, batch_id, scratch)
+    assert [r.name for r in ingest.archived_rows(spark, scratch).collect()] == ["a", "a"]
+    assert ingest.archived_rejects(spark, scratch).count() == 1
