@@ -22,8 +22,8 @@ STRONG = [
 ]
 #: Patterns of weak parts, likewise.
 WEAK = [
-    ("key_part", r"(?<![A-Za-z0-9+/=])(?=[A-Za-z+/]*[0-9])(?=[a-z0-9+/]*[A-Z])[A-Za-z0-9+/]{32,64}(?![A-Za-z0-9+/])", 0, 32),
-    ("account", r"""(?i:(user|username|login|account|client_id|access_key_id))["']?\x20*[:=]\x20*["']?([A-Za-z0-9_.@-]+)""", 2, 3),
+    ("key_part", r"(?<![A-Za-z0-9+/])(?=[A-Za-z+/]*[0-9])(?=[a-z0-9+/]*[A-Z])[A-Za-z0-9+/]{32,}+", 0, 32),
+    ("account", r"""(?i:(user|username|login|account|account_?name|client_id|access_key_id))["']?\x20*[:=]\x20*["']?([A-Za-z0-9_.@-]+)""", 2, 3),
     ("endpoint", r"[a-z][a-z0-9+]*://[A-Za-z0-9._:-]+|[a-z0-9-]+(?:\.[a-z0-9-]+)+:[0-9]{2,5}(?![0-9])", 0, 6),
 ]
 #: What a cheap look must find in a text before its pattern is tried.
@@ -115,7 +115,10 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     added = linked_parts(parts).groupBy("id", "text_hash").agg(F.collect_set(F.struct("start", "kind", "end")).alias("added"))
     added = added.withColumnsRenamed({"id": "added_id", "text_hash": "added_hash"})
     every = scanned.join(added, F.col("id").eqNullSafe(F.col("added_id")) & (F.col("text_hash") == F.col("added_hash")), "left")
-    return every.select("id", "text_hash", "strong", F.coalesce("added", F.array().cast(_SPAN)).alias("added"))
+    # a key that a strong pattern covers already is not listed again
+    again = lambda a: (a["kind"] == KINDS.index("key_part")) & F.exists("strong", lambda s: (s["start"] <= a["start"]) & (a["end"] <= s["end"]))
+    added = F.filter(F.coalesce("added", F.array().cast(_SPAN)), lambda a: ~again(a))
+    return every.select("id", "text_hash", "strong", added.alias("added"))
 
 
 def secret_scan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
