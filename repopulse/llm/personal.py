@@ -32,7 +32,7 @@ _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz01234567
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]+){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_WORD = re.compile(r"[^\x20\t-\r]+")
+_WORD = re.compile(r"[^\x20\t-\r\xa0\u2007\u202f]+")  # no-break spaces part words too
 _EDGE = ".,;:!?\"'<>[]{}"
 
 _CLUE = np.zeros(256, bool)  # bytes without which a word is never personal data
@@ -61,8 +61,9 @@ def _luhn(digits: str) -> bool:
 
 
 def _is_card(text: str) -> bool:
-    digits = text.replace(" ", "").replace("-", "")
-    return digits.isascii() and digits.isdigit() and 14 <= len(digits) <= 19 and _luhn(digits)
+    """Whether the digits of a text, whatever parts them, make a card number."""
+    digits = re.sub("[^0-9]", "", text)
+    return 14 <= len(digits) <= 19 and _luhn(digits)
 
 
 def pattern_spans(text: str) -> list[Span]:
