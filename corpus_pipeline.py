@@ -16,9 +16,9 @@ from repopulse.session import table_path, work_folder
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Reject documents that the quality rules fail, trusting those labelled as good."""
+    """Reject documents that the quality rules fail, trusting those labelled as good and not toxic."""
     labels = spark.read.parquet(table_path(tables_dir, "labels"))
-    return quality.good_documents(docs, labels.where("quality = 1").select("doc_id"))
+    return quality.good_documents(docs, quality.trusted_ids(labels), toxic=quality.toxic_ids(labels))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

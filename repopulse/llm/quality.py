@@ -3,6 +3,8 @@
 Two multinomials over hashed one- and two-word sequences are estimated, one
 from trusted texts and one from every text.  A document's score is its mean log
 ratio per sequence.  It stays unless the score clearly favours the raw collection.
+Toxic texts can be well formed, so they are told by single words that are far more
+frequent in texts labelled toxic than in trusted ones.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ from repopulse.llm.words import WordBlock, mix, window_fits, window_hashes, word
 from repopulse.session import table_path
 
 BUCKETS = 1 << 14
+#: Buckets of single words for the toxic rule, where one common word in a rare word's bucket would hide it.
+WORD_BUCKETS = 1 << 20
 #: Trusted texts used at most; the ids with the smallest hashes are taken.
 TRUSTED_LIMIT = 50_000
 #: How far a score may fall below zero: texts on subjects that few trusted texts treat do, a little.
@@ -80,6 +84,50 @@ def gram_weights(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", te
     return np.sign(ratio) * np.maximum(np.abs(ratio) - SURE / np.sqrt(expected), 0)
 
 
+def _words_of_texts(block: WordBlock, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each text's different words among the `wanted` buckets, as texts and buckets."""
+    buckets = (block.hashes % np.uint64(WORD_BUCKETS)).astype(np.int64)
+    at = np.flatnonzero(wanted[buckets])
+    pairs = np.unique(block.text_of_word()[at] * WORD_BUCKETS + buckets[at])
+    return pairs // WORD_BUCKETS, pairs % WORD_BUCKETS
+
+
+def toxic_weights(docs: DataFrame, trusted: DataFrame, toxic: DataFrame | None, id_col: str = "doc_id", text_col: str = "text", limit: int = TRUSTED_LIMIT) -> np.ndarray:
+    """How much each word speaks for a toxic text, in units of the evidence that outweighs how rare such texts are.
+
+    Compared are the shares of toxic and of trusted texts that hold a word, at most
+    `limit` texts of each.  Ratios are drawn towards zero like those of `gram_weights`.
+    Without toxic texts all weights are zero.
+    """
+    weights = np.zeros(WORD_BUCKETS)
+    if toxic is None:
+        return weights
+    sample = lambda ids: ids.select(F.col(id_col).alias("id")).where("id is not null").distinct().orderBy(F.xxhash64("id"), "id").limit(limit)
+    labelled = sample(trusted).withColumn("bad", F.lit(False)).union(sample(toxic).withColumn("bad", F.lit(True)))
+    every = np.ones(WORD_BUCKETS, bool)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n = np.zeros((2, WORD_BUCKETS + 1), np.int64)  # the last place counts texts
+        for batch in batches:
+            bad = batch["bad"].to_numpy(zero_copy_only=False).astype(int)
+            for block in word_blocks(batch["text"], lower=True):
+                text, bucket = _words_of_texts(block, every)
+                np.add.at(n, (bad[block.row + text], bucket), 1)
+                n[:, -1] += np.bincount(bad[block.row : block.row + block.texts], minlength=2)
+        seen = np.flatnonzero(n.any(axis=0))
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(n[0, seen]), pa.array(n[1, seen])], ["bucket", "n_good", "n_bad"])
+
+    found = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).join(F.broadcast(labelled), "id").select("text", "bad")
+    table = found.mapInArrow(count, "bucket long, n_good long, n_bad long").groupBy("bucket").agg(F.sum("n_good").alias("good"), F.sum("n_bad").alias("bad")).toArrow()
+    good, bad = np.zeros(WORD_BUCKETS + 1), np.zeros(WORD_BUCKETS + 1)
+    good[table["bucket"].to_numpy()], bad[table["bucket"].to_numpy()] = table["good"].to_numpy(), table["bad"].to_numpy()
+    if not good[-1] or not bad[-1]:
+        return weights
+    ratio = np.log((bad + 0.5) / (bad[-1] + 1)) - np.log((good + 0.5) / (good[-1] + 1))
+    expected = np.maximum((good + bad) * bad[-1] / (good[-1] + bad[-1]), 1e-9)
+    return np.maximum(ratio - SURE / np.sqrt(expected), 0)[:-1] / max(np.log(good[-1] / bad[-1]), 1)
+
+
 def _repeated_words(block: WordBlock) -> np.ndarray:
     """Per text, the words in three-word runs that the text has more than once."""
     runs, fits = window_hashes(block.hashes, 3), window_fits(block.first, 3)
@@ -118,6 +166,11 @@ def _word_chars(block: WordBlock) -> np.ndarray:
     return np.bincount(block.text_of_word(), chars, minlength=block.texts).astype(np.int64)
 
 
+def _toxic(block: WordBlock, against: np.ndarray) -> np.ndarray:
+    text, bucket = _words_of_texts(block, against > 0)
+    return np.bincount(text, against[bucket], minlength=block.texts) > 1
+
+
 def _judge(block: WordBlock, weights: np.ndarray) -> dict[str, np.ndarray]:
     grams, text = _grams(block)
     size = np.maximum(np.bincount(text, minlength=block.texts), 1)
@@ -136,20 +189,23 @@ def _judge(block: WordBlock, weights: np.ndarray) -> dict[str, np.ndarray]:
     }
 
 
-def quality_rules(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text", limit: int = TRUSTED_LIMIT) -> DataFrame:
+def quality_rules(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text", limit: int = TRUSTED_LIMIT, toxic: DataFrame | None = None) -> DataFrame:
     """Judge every document; one row each, with its counts, its score and whether it is kept.
 
     Rejected are documents under 50 words, those of whose words more than half lie
-    in repeated three-word runs, and those that the likelihood ratio counts as
-    unlike the trusted texts.  A null or empty text has no words and is rejected.
+    in repeated three-word runs, those that the likelihood ratio counts as unlike
+    the trusted texts, and those with the words of the texts whose ids `toxic` holds.  A null or empty text has no words and is rejected.
     Other columns of `docs` are ignored; repeated rows are judged alike.
     """
     weights = gram_weights(docs, trusted, id_col, text_col, limit)
+    against = toxic_weights(docs, trusted, toxic, id_col, text_col, limit)
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for block in word_blocks(batch["text"]):
-                columns = map(pa.array, _judge(block, weights).values())
+            for block, lower in zip(word_blocks(batch["text"]), word_blocks(batch["text"], lower=True)):
+                judged = _judge(block, weights)
+                judged["kept"] &= ~_toxic(lower, against)
+                columns = map(pa.array, judged.values())
                 yield pa.RecordBatch.from_arrays([batch["id"].slice(block.row, block.texts), *columns], schema.names)
 
     schema = T.StructType([T.StructField(id_col, docs.schema[id_col].dataType)])
@@ -159,20 +215,32 @@ def quality_rules(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", t
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(judge, schema)
 
 
-def good_documents(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text", limit: int = TRUSTED_LIMIT) -> DataFrame:
+def good_documents(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text_col: str = "text", limit: int = TRUSTED_LIMIT, toxic: DataFrame | None = None) -> DataFrame:
     """The rows of `docs` that `quality_rules` keeps, with all their columns and without a shuffle."""
     weights = gram_weights(docs, trusted, id_col, text_col, limit)
+    against = toxic_weights(docs, trusted, toxic, id_col, text_col, limit)
 
     def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            kept = [_judge(block, weights)["kept"] for block in word_blocks(batch[text_col])]
+            blocks = zip(word_blocks(batch[text_col]), word_blocks(batch[text_col], lower=True))
+            kept = [_judge(block, weights)["kept"] & ~_toxic(lower, against) for block, lower in blocks]
             yield batch.filter(pa.array(np.concatenate(kept))) if kept else batch
 
     return docs.mapInArrow(keep, docs.schema)
 
 
+def trusted_ids(labels: DataFrame) -> DataFrame:
+    """Ids of the documents labelled both good and not toxic: harmful words in trusted texts would count as good ones."""
+    return labels.where("quality = 1 and toxic = 0").select("doc_id")
+
+
+def toxic_ids(labels: DataFrame) -> DataFrame:
+    """Ids of the documents labelled toxic."""
+    return labels.where("toxic = 1").select("doc_id")
+
+
 def run_quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Judge all documents against those labelled as good."""
+    """Judge all documents against those labelled as good and not toxic."""
     docs = spark.read.parquet(table_path(tables_dir, "documents"))
     labels = spark.read.parquet(table_path(tables_dir, "labels"))
-    return quality_rules(docs, labels.where("quality = 1").select("doc_id"))
+    return quality_rules(docs, trusted_ids(labels), toxic=toxic_ids(labels))
