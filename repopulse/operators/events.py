@@ -22,17 +22,21 @@ WINDOW_SLIDE = "2 minutes"
 TOP_N = 10
 
 
-def checked(messages: DataFrame) -> DataFrame:
-    """Add ``doc`` (parsed value), ``repo`` and ``reason`` (null for countable events)."""
-    staged = J.with_parsed(messages, J.utf8_text(F.col("value")))
-    repo = J.text_field(F.col("doc"), "$.repo.name")
-    reason = (
+def unreadable_reason() -> Column:
+    """Why a parsed message is not a JSON object (callers may add further cases); else null."""
+    return (
         F.when(F.col("value").isNull(), F.lit("null_value"))
         .when(~F.is_valid_utf8("value"), F.lit("invalid_utf8"))
         .when(F.col("doc").isNull(), F.lit("not_json"))
         .when(~J.is_object(F.col("doc")), F.lit("not_object"))
-        .when(F.col("repo").isNull(), F.lit("no_repo"))
     )
+
+
+def checked(messages: DataFrame) -> DataFrame:
+    """Add ``doc`` (parsed value), ``repo`` and ``reason`` (null for countable events)."""
+    staged = J.with_parsed(messages, J.utf8_text(F.col("value")))
+    repo = J.text_field(F.col("doc"), "$.repo.name")
+    reason = unreadable_reason().when(F.col("repo").isNull(), F.lit("no_repo"))
     return staged.withColumn("repo", repo).withColumn("reason", reason)
 
 
@@ -77,6 +81,27 @@ def event_decode(messages: DataFrame) -> DataFrame:
     )
 
 
+def archivable(messages: DataFrame) -> DataFrame:
+    """Every message with its event's fields and ``reason``, which is null if it has an id to be archived by."""
+    rows = J.with_parsed(messages, J.utf8_text(F.col("value")))
+    d = F.col("doc")
+    event_id = J.text_field(d, "$.id")
+    return rows.select(
+        F.to_date("timestamp").alias("arrival_date"),
+        event_id.alias("event_id"),
+        J.text_field(d, "$.type").alias("event_type"),
+        J.text_field(d, "$.repo.name").alias("repo"),
+        J.long_field(d, "$.repo.id").alias("repo_id"),
+        J.text_field(d, "$.actor.login").alias("actor"),
+        J.time_field(d, "$.created_at").alias("created_at"),
+        F.col("timestamp").alias("arrived_at"),
+        "partition",
+        "offset",
+        "value",
+        unreadable_reason().when(event_id.isNull(), F.lit("no_id")).alias("reason"),
+    )
+
+
 def events_per_repo(events: DataFrame) -> DataFrame:
     """Event count per repository."""
     return events.groupBy("repo").agg(F.count(F.lit(1)).alias("event_count"))

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -86,13 +86,17 @@ def stream_messages(
     return reader.parquet(topic.folder).select(*TOPIC_COLUMNS)
 
 
-def _outgoing(messages: DataFrame, topic: Topic) -> DataFrame:
+def _outgoing_columns(messages: DataFrame, topic: Topic) -> list[Column]:
     key = F.col("key") if "key" in messages.columns else F.lit(None).cast("binary")
-    return messages.select(
+    return [
         key.cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),
         F.lit(topic.name).alias("topic"),
-    )
+    ]
+
+
+def _outgoing(messages: DataFrame, topic: Topic) -> DataFrame:
+    return messages.select(*_outgoing_columns(messages, topic))
 
 
 def publish(messages: DataFrame, topic: Topic) -> None:
@@ -100,7 +104,8 @@ def publish(messages: DataFrame, topic: Topic) -> None:
 
     A Kafka write returns only after the producer flushed every record; a folder
     write returns after the job commit.  Rewriting after a failure may repeat a
-    message (at-least-once), so consumers key their results.
+    message (at-least-once), so consumers key their results.  Kafka gives messages new
+    positions and times; a folder keeps those that ``messages`` has.
     """
     out = _outgoing(messages, topic)
     if topic.servers is not None:
@@ -109,7 +114,8 @@ def publish(messages: DataFrame, topic: Topic) -> None:
             writer = writer.option(k, v)
         writer.option("topic", topic.name).save()
         return
-    out.write.mode("append").parquet(topic.folder)
+    placed = [c for c in TOPIC_COLUMNS if c in messages.columns and c not in out.columns]
+    messages.select(*_outgoing_columns(messages, topic), *placed).write.mode("append").parquet(topic.folder)
 
 
 def publish_stream(messages: DataFrame, topic: Topic, checkpoint: str, trigger: dict | None = None):
