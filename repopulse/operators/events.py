@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from repopulse.functions import json as J
+from repopulse.functions.windows import slice_start, windows_of_slice
 
 WINDOW_LENGTH = "10 minutes"
 WINDOW_SLIDE = "2 minutes"
@@ -113,9 +114,16 @@ def sliding_counts(
     length: str = WINDOW_LENGTH,
     slide: str = WINDOW_SLIDE,
 ) -> DataFrame:
-    """Event count per repository in epoch-aligned windows [start, start + length)."""
-    w = F.window(time_col, length, slide)
-    counts = events.groupBy(w.alias("w"), "repo").agg(F.count(F.lit(1)).alias("event_count"))
+    """Event count per repository in epoch-aligned windows [start, start + length).
+
+    Events are counted per slice first and the slices added up per window, so an
+    event is one row before the shuffle however many windows overlap.
+    """
+    slices = events.groupBy(slice_start(time_col, length, slide).alias("slice"), "repo").agg(
+        F.count(F.lit(1)).alias("slice_count")
+    )
+    w = windows_of_slice("slice", length, slide)
+    counts = slices.groupBy(w.alias("w"), "repo").agg(F.sum("slice_count").alias("event_count"))
     return counts.select(
         F.col("w.start").alias("window_start"),
         F.col("w.end").alias("window_end"),
@@ -143,20 +151,53 @@ def top_n_per_window(counts: DataFrame, n: int = TOP_N) -> DataFrame:
     )
 
 
-def active_repos_per_window(
+#: Repositories a window's sketch can hold counts for; the error stays below a thousandth of the window's events.
+TOP_ITEMS_TRACKED = 10_000
+#: Binary logarithm of the names a distinct-count sketch keeps: exact up to 16,384, then within about 1 %.
+DISTINCT_LOG_SIZE = 14
+
+
+def approx_top_n_per_window(
+    events: DataFrame, n: int = TOP_N, length: str = WINDOW_LENGTH, slide: str = WINDOW_SLIDE
+) -> DataFrame:
+    """About the ``n`` most active repositories per window, for feeds too large to count exactly.
+
+    Each task keeps one heavy-hitter sketch per slice of time.  Only sketches are
+    shuffled, never one row per repository, and the sketches of a window's slices
+    are merged.  Counts are off by less than a thousandth of the window's events.
+    """
+    sketch = F.expr(f"approx_top_k_accumulate(repo, {TOP_ITEMS_TRACKED})")
+    slices = events.groupBy(slice_start("timestamp", length, slide).alias("slice")).agg(sketch.alias("sketch"))
+    merged = slices.groupBy(windows_of_slice("slice", length, slide).alias("w")).agg(
+        F.expr("approx_top_k_combine(sketch)").alias("sketch")
+    )
+    found = F.expr(f"approx_top_k_estimate(sketch, {n})")
+    ranked = F.array_sort(F.transform(found, lambda f: F.struct((-f["count"]).alias("less"), f["item"].alias("repo"))))
+    return merged.select("w", F.posexplode(ranked).alias("pos", "found")).select(
+        F.col("w.start").alias("window_start"),
+        F.col("w.end").alias("window_end"),
+        "found.repo",
+        (-F.col("found.less")).alias("event_count"),
+        (F.col("pos") + 1).cast("int").alias("rank"),
+    )
+
+
+def approx_active_repos_per_window(
     events: DataFrame, length: str = WINDOW_LENGTH, slide: str = WINDOW_SLIDE
 ) -> DataFrame:
-    """Distinct repositories and events per window.
+    """About how many repositories were active in each window, and exactly how many events it holds.
 
-    The count comes from the per-(window, repository) counts, a second small
-    aggregation; it is exact, which is within any error budget, and it needs no
-    sketch whose small-count error would show.
+    Distinct-count sketches are made per slice of time and merged per window, so
+    no row per repository is shuffled.
     """
-    counts = sliding_counts(events, "timestamp", length, slide)
-    return counts.groupBy("window_start", "window_end").agg(
-        F.count(F.lit(1)).cast("long").alias("active_repos"),
-        F.sum("event_count").cast("long").alias("event_count"),
+    slices = events.groupBy(slice_start("timestamp", length, slide).alias("slice")).agg(
+        F.theta_sketch_agg("repo", DISTINCT_LOG_SIZE).alias("sketch"), F.count(F.lit(1)).alias("slice_count")
+    )
+    merged = slices.groupBy(windows_of_slice("slice", length, slide).alias("w")).agg(
+        F.theta_sketch_estimate(F.theta_union_agg("sketch", DISTINCT_LOG_SIZE)).cast("long").alias("active_repos"),
+        F.sum("slice_count").alias("event_count"),
     )
+    return merged.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "active_repos", "event_count")
 
 
 def trending_messages(top: DataFrame, topic: str) -> DataFrame:

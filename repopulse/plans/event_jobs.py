@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from repopulse.operators import events, search
+from repopulse.operators import events, hourly, search
 from repopulse.plans.search_jobs import LATEST_STATE_SQL
-from repopulse.session import use_utc
+from repopulse.session import checkpoint_root, use_utc
 from repopulse.sources.tables import read_table
 
 # Every event message with its first failing check and repository (DuckDB form).
@@ -134,13 +134,13 @@ def run_top_n_per_window(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_trending_top_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Top 10 per sliding window for large feeds (exact counts, within any error budget)."""
-    return run_top_n_per_window(spark, tables_dir)
+    """About the 10 most active repositories of each sliding window, from merged sketches."""
+    return events.approx_top_n_per_window(events.countable(_messages(spark, tables_dir)))
 
 
 def run_active_repo_count_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct active repositories and events per sliding window."""
-    return events.active_repos_per_window(events.countable(_messages(spark, tables_dir)))
+    """About how many repositories were active in each sliding window, from merged sketches."""
+    return events.approx_active_repos_per_window(events.countable(_messages(spark, tables_dir)))
 
 
 ACTIVE_REPO_COUNT_SQL = f"""
@@ -208,3 +208,53 @@ SELECT timezone('UTC', make_timestamp(start_us)) AS window_start,
 FROM c
 QUALIFY rank <= 10
 """
+
+
+def run_surging_repos(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each hour's 10 repositories that rose most above their own usual activity, so that
+    always-busy projects do not hide what is newly trending."""
+    messages = _messages(spark, tables_dir)
+    checkpoint_root(spark)
+    return hourly.surging_repos(events.countable(messages))
+
+
+SURGING_REPOS_SQL = f"""
+WITH h AS (SELECT repo, date_trunc('hour', "timestamp") AS hour_start, count(*) AS n FROM ({EVENTS_SQL}) GROUP BY ALL),
+p AS (
+  SELECT *, CAST(coalesce(sum(n) OVER (PARTITION BY repo ORDER BY hour_start
+           RANGE BETWEEN INTERVAL 24 HOURS PRECEDING AND INTERVAL 1 HOUR PRECEDING), 0) AS BIGINT) AS previous_count
+  FROM h
+)
+SELECT hour_start,
+       CAST(row_number() OVER (PARTITION BY hour_start ORDER BY 24 * (n + 1) / (previous_count + 24) DESC, n DESC, repo)
+            AS INTEGER) AS rank,
+       repo, n AS event_count, previous_count, (n + 1) / (previous_count / 24 + 1) AS surge
+FROM p
+WHERE hour_start >= (SELECT min(hour_start) FROM h) + INTERVAL 24 HOURS
+QUALIFY rank <= 10
+"""
+
+
+def run_event_feed_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many messages of each hour were unreadable, redelivered, undated or late, so that a
+    failing feed and its effect on the trending counts are noticed."""
+    return hourly.feed_report(_messages(spark, tables_dir))
+
+
+EVENT_FEED_REPORT_SQL = f"""
+WITH m AS (
+  SELECT c.*, d.event_id, d.ts, c.reason IS NULL AS is_event
+  FROM ({EVENT_CHECKS_SQL}) c LEFT JOIN ({EVENT_DECODE_SQL}) d USING (partition, "offset")
+),
+r AS (
+  SELECT *, is_event AND event_id IS NOT NULL
+            AND row_number() OVER (PARTITION BY is_event, event_id ORDER BY "timestamp", partition, "offset") > 1 AS again
+  FROM m
+)
+SELECT date_trunc('hour', "timestamp") AS hour_start, count(*) AS message_count,
+       count(*) FILTER (WHERE NOT is_event) AS skipped_count,
+       count(*) FILTER (WHERE again) AS redelivered_count,
+       count(*) FILTER (WHERE is_event AND ts IS NULL) AS undated_count,
+       count(*) FILTER (WHERE is_event AND ts < "timestamp" - INTERVAL 10 MINUTES) AS late_count
+FROM r GROUP BY 1
+"""
