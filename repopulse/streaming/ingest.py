@@ -8,9 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from repopulse.functions.times import message_snapshot_name
 from repopulse.operators import messages
-from repopulse.sources import csv_archive
+from repopulse.sources import csv_archive, keyed_table
 from repopulse.sources.topics import Topic, stream_messages
-from repopulse.streaming.common import write_batch_folder
+
+MESSAGE_KEY = ["partition", "offset"]
+ROW_KEY = ["snapshot_partition", "snapshot_offset", "rank"]
 
 
 def start_topic_copy(
@@ -51,25 +53,23 @@ def start_resumable_ingest(
     )
 
 
-def archive_batch(batch: DataFrame, batch_id: int, folder: str, crlf: bool = False) -> None:
-    """Archive one micro-batch: rejects, one CSV snapshot per message, and a row index.
+def archive_batch(batch: DataFrame, folder: str, crlf: bool = False) -> None:
+    """Archive one micro-batch: rejects, one CSV snapshot per valid message, and the rows for queries.
 
-    Every output is keyed so that replaying the batch rewrites the same files.
+    Everything is keyed by the message's position in the topic, so a message read
+    again replaces what it left before, in whatever batch it comes.
     """
     batch = batch.persist()
     try:
-        checked = messages.checked(batch)
-        rejects = checked.where(F.col("reason").isNotNull()).select(
-            "partition", "offset", "timestamp", "reason", "value"
-        )
-        write_batch_folder(rejects, f"{folder}/rejects", batch_id)
-        records = messages.snapshot_records(batch)
-        named = records.withColumn(
-            "file_name",
-            message_snapshot_name(F.col("snapshot_ts"), F.col("snapshot_partition"), F.col("snapshot_offset")),
-        )
-        csv_archive.write_snapshots(named, f"{folder}/snapshots", crlf=crlf)
-        write_batch_folder(records, f"{folder}/rows", batch_id)
+        keyed_table.upsert_latest(messages.message_rejects(batch), f"{folder}/rejects", MESSAGE_KEY, ["timestamp"])
+        file_name = message_snapshot_name(F.col("snapshot_ts"), F.col("snapshot_partition"), F.col("snapshot_offset"))
+        records = messages.snapshot_records(batch).withColumn("file_name", file_name).persist()
+        csv_archive.write_snapshots(records, f"{folder}/snapshots", crlf=crlf)
+        empty = messages.batch_counts(batch).where("record_count = 0")
+        empty_names = empty.select(message_snapshot_name(F.col("timestamp"), F.col("partition"), F.col("offset")))
+        csv_archive.write_empty_snapshots(empty_names, f"{folder}/snapshots", crlf=crlf)
+        keyed_table.upsert_latest(records.drop("file_name"), f"{folder}/rows", ROW_KEY, ["snapshot_ts"])
+        records.unpersist()
     finally:
         batch.unpersist()
 
@@ -84,34 +84,24 @@ def start_archive_stream(
 ) -> StreamingQuery:
     """Archive the repository topic: quarantine bad messages, one ordered CSV file per message.
 
-    Output under ``folder``: ``snapshots/stream_<time>_p<partition>-o<offset>.csv``,
-    ``rejects/`` (partition, offset, reason, raw value) and ``rows/`` (the
-    archived rows with message identity and rank, for queries).
+    Output under ``folder``: ``snapshots/stream_<time>_p<partition>-o<offset>.csv``
+    (the header alone for a message without records), and the tables that
+    ``archived_rejects`` and ``archived_rows`` read.
     """
     stream = stream_messages(spark, source, max_per_trigger=max_per_trigger)
     return (
-        stream.writeStream.foreachBatch(lambda df, bid: archive_batch(df, bid, folder))
+        stream.writeStream.foreachBatch(lambda df, _: archive_batch(df, folder))
         .option("checkpointLocation", checkpoint)
         .trigger(**trigger)
         .start()
     )
 
 
-ARCHIVED_ROW = (
-    "snapshot_partition int, snapshot_offset bigint, snapshot_ts timestamp, rank int, "
-    "name string, full_name string, html_url string, description string, stars bigint, "
-    "forks bigint, language string, created_at timestamp, updated_at timestamp, open_issues bigint"
-)
-REJECTED_MESSAGE = "partition int, offset bigint, timestamp timestamp, reason string, value binary"
-
-
 def archived_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Rows archived by ``start_archive_stream``; those of a message archived again count once."""
-    rows = spark.read.schema(ARCHIVED_ROW).parquet(f"{folder}/rows").drop("batch")
-    return rows.dropDuplicates(["snapshot_partition", "snapshot_offset", "rank"])
+    """Rows archived by ``start_archive_stream``, with message position and rank."""
+    return keyed_table.read_current(spark, f"{folder}/rows")
 
 
 def archived_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Messages quarantined by ``start_archive_stream``, each once, with the reason."""
-    rejects = spark.read.schema(REJECTED_MESSAGE).parquet(f"{folder}/rejects").drop("batch")
-    return rejects.dropDuplicates(["partition", "offset"])
+    """Messages quarantined by ``start_archive_stream``: position, time, reason and raw value."""
+    return keyed_table.read_current(spark, f"{folder}/rejects")

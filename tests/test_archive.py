@@ -103,7 +103,20 @@ def test_an_empty_last_message_wins_its_second(spark, scratch):
 
 def test_messages_archived_again_in_another_batch_count_once(spark, scratch):
     msgs = _made_up_messages(spark, [b'[{"name": "a"}, {"name": "a"}]', b"{bad"])
-    for batch_id in (0, 7):
-        ingest.archive_batch(msgs, batch_id, scratch)
+    for _ in range(2):
+        ingest.archive_batch(msgs, scratch)
     assert [r.name for r in ingest.archived_rows(spark, scratch).collect()] == ["a", "a"]
     assert ingest.archived_rejects(spark, scratch).count() == 1
+
+
+def test_an_empty_message_gets_a_file_with_the_header_alone(spark, scratch):
+    ingest.archive_batch(_made_up_messages(spark, [b"[]", b"{bad"]), scratch)
+    (name,) = (f for f in os.listdir(f"{scratch}/snapshots") if f.startswith("stream_"))
+    assert open(f"{scratch}/snapshots/{name}", encoding="utf-8").read() == _python_csv([], crlf=False)
+    assert ingest.archived_rows(spark, scratch).count() == 0
+
+
+def test_an_empty_last_message_replaces_the_file_of_an_earlier_run(spark, scratch):
+    archive_jobs.write_second_named_snapshots(_made_up_messages(spark, [b'[{"name": "old"}]']), scratch)
+    archive_jobs.write_second_named_snapshots(_made_up_messages(spark, [b'[{"name": "old"}]', b"[]"]), scratch)
+    assert archive_jobs.scan_archive(spark, scratch).count() == 0
