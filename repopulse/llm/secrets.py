@@ -20,11 +20,11 @@ STRONG = [
     ("access", r"AKIA[A-Z0-9]+", 0, 20),
     ("hex", r"[0-9a-f]+", 0, 24),
 ]
-#: Patterns of weak parts, likewise.
+#: Patterns of weak parts, likewise.  Possessive repetition (++) and a look behind the start keep long words and chains linear.
 WEAK = [
     ("key_part", r"(?<![A-Za-z0-9+/])(?=[A-Za-z+/]*[0-9])(?=[a-z0-9+/]*[A-Z])[A-Za-z0-9+/]{32,}+", 0, 32),
     ("account", r"""(?i:(user|username|login|account|account_?name|client_id|access_key_id))["']?\x20*[:=]\x20*["']?([A-Za-z0-9_.@-]+)""", 2, 3),
-    ("endpoint", r"[a-z][a-z0-9+]*://[A-Za-z0-9._:-]+|[a-z0-9-]+(?:\.[a-z0-9-]+)+:[0-9]{2,5}(?![0-9])", 0, 6),
+    ("endpoint", r"(?<![a-z0-9+])[a-z0-9+]++://[A-Za-z0-9._:-]++|(?<![a-z0-9-]|[a-z0-9-]\.)[a-z0-9-]++(?:\.[a-z0-9-]++)++:[0-9]{2,5}(?![0-9])", 0, 6),
 ]
 #: What a cheap look must find in a text before its pattern is tried.
 CLUE = {
@@ -41,9 +41,17 @@ ROLE = {"assign": "secret", "access": "identifier", "hex": "secret", "key_part":
 #: Parts belong together when they start at most so many characters apart.
 SCOPE = 300
 
+#: Matches added up at once: appending to a list copies it, so long lists are built from parts.
+PART = 256
+
 _SPAN = "array<struct<start:int,kind:int,end:int>>"
 
 
+def _named(value: Column, use) -> Column:
+    """`use(value)`, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Column:
     """Places of a pattern's matches in characters, end exclusive, those with too short a value dropped.
 
@@ -54,7 +62,7 @@ def _spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Col
         F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.length).alias("size"),
         F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(group)), F.length).alias("value"),
     )
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("found"))
+    none = F.array().cast(_SPAN)
 
     def step(state: Column, match: Column) -> Column:
         begin = state["at"] + match["gap"]
@@ -63,8 +71,18 @@ def _spans(text: Column, kind: str, pattern: str, group: int, least: int) -> Col
         found = F.when(match["value"] >= least, F.array_append(state["found"], span)).otherwise(state["found"])
         return F.struct(end.alias("at"), found.alias("found"))
 
-    found = F.aggregate(matches, start, step, lambda state: state["found"])
-    return F.when(text.rlike(CLUE[kind]), found).otherwise(F.array().cast(_SPAN))
+    def add_up(matches: Column) -> Column:
+        def add_part(state: Column, part: Column) -> Column:
+            begin = F.struct(state["at"].alias("at"), none.alias("found"))
+            sums = F.aggregate(F.slice(matches, part * PART + 1, PART), begin, step)
+            return _named(sums, lambda s: F.struct(s["at"].alias("at"), F.array_append(state["parts"], s["found"]).alias("parts")))
+
+        begin = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("parts"))
+        parts = F.sequence(F.lit(0), F.floor(F.size(matches) / PART).cast("int"))
+        return F.aggregate(parts, begin, add_part, lambda state: F.flatten(state["parts"]))
+
+    found = _named(matches, add_up)
+    return F.when(text.rlike(CLUE[kind]), found).otherwise(none)
 
 
 def _near(parts: DataFrame, others: DataFrame) -> DataFrame:
