@@ -55,15 +55,6 @@ def route_by_status(responses: DataFrame) -> DataFrame:
     ).dropDuplicates(["poll_id"])
 
 
-def routed(responses: DataFrame) -> dict[str, DataFrame]:
-    """Responses split by outcome, each with status and body, for separate handling."""
-    tagged = responses.withColumn("outcome", outcome(F.col("status")))
-    return {
-        name: tagged.where(F.col("outcome") == name)
-        for name in ("ok", "not_modified", "error")
-    }
-
-
 def extract_items(responses: DataFrame) -> DataFrame:
     """Usable polls with their items array as JSON text and its length."""
     usable = with_items(responses).where(F.col("items").isNotNull())

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from repopulse.operators import responses
-from repopulse.session import use_utc
+from repopulse.session import use_utc, work_folder
 from repopulse.sources.tables import read_table, time_bounds
 
 # Each poll once, with its body parsed when it is a 200 (DuckDB form of the checks).
@@ -52,9 +52,24 @@ FROM ({RESPONSE_CHECKS_SQL}) WHERE items IS NOT NULL
 """
 
 
+REJECT = "poll_id long, fetched_at timestamp, status int, reason string, body string"
+
+
+def store_rejects(landed: DataFrame, folder: str) -> None:
+    """Write the polls that yield no records where they can be inspected, apart from published messages."""
+    responses.response_rejects(landed).write.mode("overwrite").partitionBy("reason").parquet(folder)
+
+
+def stored_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Polls set aside by ``store_rejects``; a filter on the reason reads only those."""
+    return spark.read.schema(REJECT).parquet(folder).select("poll_id", "fetched_at", "status", "reason", "body")
+
+
 def run_response_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Polls that yield no records, with the reason."""
-    return responses.response_rejects(_responses(spark, tables_dir))
+    """Set aside the polls that yield no records, with the reason, and read them back."""
+    folder = work_folder(spark, "response-rejects")
+    store_rejects(_responses(spark, tables_dir), folder)
+    return stored_rejects(spark, folder)
 
 
 RESPONSE_REJECTS_SQL = f"""

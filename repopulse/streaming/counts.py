@@ -17,9 +17,9 @@ from repopulse.operators import events
 from repopulse.sources import keyed_table
 from repopulse.sources.topics import Topic, publish, stream_messages
 from repopulse.streaming.common import write_batch_folder
+from repopulse.streaming.reports import METRICS, watch
 
 DEFAULT_DELAY = "10 minutes"
-METRICS = "event_messages"
 
 
 def _tagged(stream: DataFrame, time_col: str) -> DataFrame:
@@ -72,6 +72,7 @@ def start_sliding_counts(
     max_per_trigger: int | None = None,
 ) -> StreamingQuery:
     """Emit each closed window's per-repository counts once into ``folder``."""
+    watch(spark)
     stream = stream_messages(spark, source, max_per_trigger=max_per_trigger)
     counts = windowed_counts_stream(stream, time_col, length, slide, delay)
 
@@ -107,6 +108,7 @@ def start_top_n_per_window(
     ranked rows go to ``folder`` (replaced on replay) and, when given, to
     ``sink_topic`` as JSON messages keyed by window end.
     """
+    watch(spark)
     stream = stream_messages(spark, source, max_per_trigger=max_per_trigger)
     counts = windowed_counts_stream(stream, "timestamp", length, slide, delay)
 
@@ -160,23 +162,3 @@ def batch_folder_rows(spark: SparkSession, folder: str, ranked: bool = False) ->
     """Window rows written by a counting sink (``ranked`` for top-n rows), without the batch column."""
     schema = RANKED_WINDOW_COUNT if ranked else WINDOW_COUNT
     return spark.read.schema(schema).parquet(folder).drop("batch")
-
-
-def message_totals(query: StreamingQuery) -> dict[str, int]:
-    """Messages read, skipped as undecodable and without a readable time, over the recent progress."""
-    totals = {"messages": 0, "skipped": 0, "untimed": 0}
-    for progress in query.recentProgress:
-        row = progress.observedMetrics.get(METRICS)
-        if row is not None:
-            for k in totals:
-                totals[k] += int(row[k] or 0)
-    return totals
-
-
-def late_rows_dropped(query: StreamingQuery) -> int:
-    """Rows dropped because they arrived behind the watermark, over the recent progress."""
-    return sum(
-        int(op.numRowsDroppedByWatermark or 0)
-        for progress in query.recentProgress
-        for op in progress.stateOperators
-    )
