@@ -26,13 +26,14 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel, Sequence, WhitespaceSplit
 
+from repopulse.llm.words import give_back_memory
 from repopulse.session import checkpoint_root, table_path
 
 CAPACITY = 2048
 #: The id that ends each document.
 END_ID = 1
 #: Bytes of text whose different words are encoded once.
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 8_000_000
 #: Words that the tokenizer gets at a time, which bounds the memory of its results.
 LEARNED_TOGETHER = 10_000
 #: Lower-case Latin letters, perhaps with a comma or full stop.
@@ -140,6 +141,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_c
                         rows.append((i, start, len(piece) // 4, zlib.crc32(piece), total))
                 columns = np.array(rows, np.int64).reshape(-1, 5).T
                 yield pa.RecordBatch.from_arrays([ids.take(pa.array(columns[0])), *map(pa.array, columns[1:])], schema.names)
+        give_back_memory()
 
     schema = T.StructType([T.StructField(id_col, docs.schema[id_col].dataType)])
     for column in ("start", "length", "ids_crc32", "doc_tokens"):

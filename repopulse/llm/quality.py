@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from repopulse.llm.words import WordBlock, mix, window_fits, window_hashes, word_blocks
+from repopulse.llm.words import WordBlock, give_back_memory, mix, window_fits, window_hashes, word_blocks
 from repopulse.session import table_path
 
 BUCKETS = 1 << 14
@@ -207,6 +207,7 @@ def quality_rules(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", t
                 judged["kept"] &= ~_toxic(lower, against)
                 columns = map(pa.array, judged.values())
                 yield pa.RecordBatch.from_arrays([batch["id"].slice(block.row, block.texts), *columns], schema.names)
+        give_back_memory()
 
     schema = T.StructType([T.StructField(id_col, docs.schema[id_col].dataType)])
     for name in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"):
@@ -225,6 +226,7 @@ def good_documents(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id",
             blocks = zip(word_blocks(batch[text_col]), word_blocks(batch[text_col], lower=True))
             kept = [_judge(block, weights)["kept"] & ~_toxic(lower, against) for block, lower in blocks]
             yield batch.filter(pa.array(np.concatenate(kept))) if kept else batch
+        give_back_memory()
 
     return docs.mapInArrow(keep, docs.schema)
 
