@@ -29,6 +29,9 @@ TRUSTED_LIMIT = 50_000
 TOLERANCE = 0.045
 #: Standard errors by which a bucket's ratio must differ from zero before the rest counts.
 SURE = 3.0
+#: A word counts as toxic if so large a share of the toxic texts hold it (rarer ones tell subjects and copies, not harm)
+#: and it is surely so many times as common there as in trusted texts (slight differences of common words would add up).
+TOXIC_SHARE, TOXIC_TIMES = 0.02, 8
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 
@@ -96,7 +99,8 @@ def toxic_weights(docs: DataFrame, trusted: DataFrame, toxic: DataFrame | None,
     """How much each word speaks for a toxic text, in units of the evidence that outweighs how rare such texts are.
 
     Compared are the shares of toxic and of trusted texts that hold a word, at most
-    `limit` texts of each.  Ratios are drawn towards zero like those of `gram_weights`.
+    `limit` texts of each.  Only clear cases count (see TOXIC_SHARE), or the many words
+    of a large collection would add up against clean texts.  Ratios are drawn towards zero like those of `gram_weights`.
     Without toxic texts all weights are zero.
     """
     weights = np.zeros(WORD_BUCKETS)
@@ -125,7 +129,9 @@ def toxic_weights(docs: DataFrame, trusted: DataFrame, toxic: DataFrame | None,
         return weights
     ratio = np.log((bad + 0.5) / (bad[-1] + 1)) - np.log((good + 0.5) / (good[-1] + 1))
     expected = np.maximum((good + bad) * bad[-1] / (good[-1] + bad[-1]), 1e-9)
-    return np.maximum(ratio - SURE / np.sqrt(expected), 0)[:-1] / max(np.log(good[-1] / bad[-1]), 1)
+    surely = ratio - SURE / np.sqrt(expected)
+    evidence = np.where((bad >= TOXIC_SHARE * bad[-1]) & (surely >= np.log(TOXIC_TIMES)), surely, 0)
+    return evidence[:-1] / max(np.log(good[-1] / bad[-1]), 1)
 
 
 def _repeated_words(block: WordBlock) -> np.ndarray:
