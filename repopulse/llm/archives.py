@@ -11,7 +11,8 @@ import datetime as dt
 import hashlib
 import re
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,8 @@ RECORDS_PER_FILE = 5000
 
 _MEMBER = b"\x1f\x8b\x08"
 _VERSION = b"WARC/1."
+_VERSION_START = re.compile(re.escape(_VERSION))
+_ANY_START = re.compile(re.escape(_MEMBER) + b"|" + re.escape(_VERSION))
 _EMPTY_MEMBER = zlib.compress(b"", wbits=31)
 READ_SCHEMA = (
     "file string, offset long, length long, problem string, record_id string, record_type string, "
@@ -92,16 +95,16 @@ def write_archives(pages: DataFrame, folder: str, records_per_file: int = RECORD
     writer.option("lineSep", "\0").option("maxRecordsPerFile", records_per_file).text(folder)
 
 
-def _parse(data: bytes) -> tuple[dict, int]:
-    """The record at the start of `data` and its length; ValueError if it fails a check."""
-    head, found, _ = data.partition(b"\r\n\r\n")
-    if not found or not head.startswith(_VERSION):
+def _parse(data: bytes, at: int) -> tuple[dict, int]:
+    """The record that starts at a place of uncompressed `data`, and where it ends; ValueError if it fails a check."""
+    head_end = data.find(b"\r\n\r\n", at) if data.startswith(_VERSION, at) else -1
+    if head_end < 0:
         raise ValueError("no record header")
-    lines = head.decode("utf-8", "replace").split("\r\n")[1:]
+    lines = data[at:head_end].decode("utf-8", "replace").split("\r\n")[1:]
     fields = {k.strip().lower(): v.strip() for k, _, v in (line.partition(":") for line in lines)}
     if not fields.get("content-length", "").isdecimal():
         raise ValueError("no length")
-    start = len(head) + 4
+    start = head_end + 4
     end = start + int(fields["content-length"])
     block = data[start:end]
     if data[end : end + 4] != b"\r\n\r\n":
@@ -127,34 +130,42 @@ def _parse(data: bytes) -> tuple[dict, int]:
     return record, end + 4
 
 
-def _record_at(data: bytes, at: int) -> tuple[dict | None, int]:
-    """The record that starts at a place of an archive, compressed or not, and where it ends."""
-    if not data.startswith(_MEMBER, at):
-        record, size = _parse(data[at:] if at else data)
-        return record, at + size
+def _unpack(data: bytes, at: int) -> tuple[bytes, int]:
+    """The text of the compressed member that starts at a place, and where the member ends."""
     member, text, step = zlib.decompressobj(wbits=31), [], at
     while not member.eof:  # in steps, so that a member is not followed by a copy of all that comes after it
         if step >= len(data):
             raise ValueError("cut off")
         text.append(member.decompress(data[step : step + 65536]))
         step += 65536
-    end = min(step, len(data)) - len(member.unused_data)
-    text = b"".join(text)
-    if not text:
-        return None, end
-    record, size = _parse(text)
-    if size != len(text):
-        raise ValueError("more than one record in a member")
-    return record, end
+    return b"".join(text), min(step, len(data)) - len(member.unused_data)
 
 
-def salvage(data: bytes) -> Iterator[dict]:
-    """All valid records of an archive, and a row with `problem` for each gap between them."""
+def _plain_rows_at(data: bytes, at: int) -> tuple[Iterable[dict], int]:
+    """The row for the uncompressed record that starts at a place, and where it ends."""
+    record, end = _parse(data, at)
+    return [{"offset": at, "length": end - at, **record}], end
+
+
+def _rows_at(data: bytes, at: int) -> tuple[Iterable[dict], int]:
+    """The rows for what starts at a place of an archive, compressed or not, and where it ends."""
+    if not data.startswith(_MEMBER, at):
+        return _plain_rows_at(data, at)
+    text, end = _unpack(data, at)
+    rows = _scan(text, _plain_rows_at, _VERSION_START)
+    first = next(rows, None)
+    if first and first["length"] == len(text) and "problem" in first:
+        raise ValueError(first["problem"])
+    place = {"offset": at, "length": end - at}
+    return (row | place for row in chain([first] if first else [], rows)), end
+
+
+def _scan(data: bytes, rows_at: Callable, starts: re.Pattern) -> Iterator[dict]:
+    """All rows of `data`; after a failed check, goes on from the next of the `starts` that holds a valid record."""
     at, gap, problem = 0, None, ""
-    starts = re.compile(re.escape(_MEMBER) + b"|" + re.escape(_VERSION))
     while at < len(data):
         try:
-            record, end = _record_at(data, at)
+            rows, end = rows_at(data, at)
         except (ValueError, zlib.error) as error:
             if gap is None:
                 gap, problem = at, str(error)
@@ -164,13 +175,21 @@ def salvage(data: bytes) -> Iterator[dict]:
         if gap is not None:
             yield {"offset": gap, "length": at - gap, "problem": problem}
             gap = None
-        if record:
-            yield {"offset": at, "length": end - at, **record}
+        yield from rows
         at = end
     if gap is not None:
         yield {"offset": gap, "length": len(data) - gap, "problem": problem}
 
 
+def salvage(data: bytes) -> Iterator[dict]:
+    """All valid records of an archive, and a row with `problem` for each gap between them.
+
+    A compressed member may hold any number of records.  They, and gaps between them,
+    have the place of the member, as nothing in it can be reached without the rest.
+    """
+    return _scan(data, _rows_at, _ANY_START)
+
+
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Records of all archives in a folder; rows with a `problem` are gaps that hold no valid record.
 
