@@ -16,6 +16,9 @@ TRACKED = {
     "open_issues_count": "open_issues",
 }
 
+# Observed values that an event is given, with their names there.
+STATE = {"observed_at": "state_observed_at", "stargazers_count": "stars", "language": "language"}
+
 
 def _one_per_time(observations: DataFrame, values: list[str]) -> DataFrame:
     """Per repository and time, the values of the observation with the greatest ``seq``.
@@ -46,12 +49,16 @@ def repo_history(observations: DataFrame, slice_length: int = SLICE_MICROS) -> D
 
 
 def with_repo_state(
-    events: DataFrame, observations: DataFrame, event_time: str = "created_at", slice_length: int = SLICE_MICROS
+    events: DataFrame,
+    observations: DataFrame,
+    event_time: str = "created_at",
+    slice_length: int = SLICE_MICROS,
+    values: dict[str, str] = STATE,
 ) -> DataFrame:
     """Add to each event its repository's state as observed at the event's time or last before it.
 
-    ``events`` needs ``repo``; all its columns are kept, and ``state_observed_at``,
-    ``stars`` and ``language`` are added.  An observation at the very time of the
+    ``events`` needs ``repo``; all its columns are kept, and the observed ``values``
+    are added under their new names.  An observation at the very time of the
     event counts, a later one never does, and late-landed ones count as if they had
     been in time.  The values are those of one observation, nulls included.  Events
     without a time or without an earlier observation keep nulls.
@@ -61,9 +68,7 @@ def with_repo_state(
     """
     # Both halves below and both passes over the timeline read the decoded events.
     events = events.checkpoint(eager=True)
-    state = F.struct(
-        F.col("observed_at").alias("state_observed_at"), F.col("stargazers_count").alias("stars"), "language"
-    )
+    state = F.struct(*(F.col(old).alias(new) for old, new in values.items()))
     seen = observations.select(
         F.col("full_name").alias("repo"), F.unix_micros("observed_at").alias("at"), F.lit(0).alias("is_event"), "seq", state.alias("state")
     )
