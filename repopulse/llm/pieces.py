@@ -27,6 +27,8 @@ from repopulse.session import table_path
 SPACE = "▁"
 #: Words whose pieces a worker remembers, and the longest such word.
 KNOWN_WORDS, KNOWN_LENGTH = 1_000_000, 40
+#: How much less likely a character without a piece is than the least likely piece, as a difference of logarithms.
+UNLIKELY = 10
 #: Characters between two looks for a boundary that all paths share.
 LOOK = 64
 
@@ -38,7 +40,9 @@ class Pieces:
 
     Vocabularies made by merging store the order of merges instead of probabilities.
     Frequent pieces are merged first, so a piece of rank r is taken to be as likely as
-    the r-th most frequent word of a language: in proportion to 1 / r.
+    the r-th most frequent word of a language: in proportion to 1 / r.  Vocabularies
+    that hold probabilities are used with them, and a character without a piece is
+    then far less likely than the least likely piece.
     """
 
     def __init__(self, model: bytes) -> None:
@@ -56,11 +60,14 @@ class Pieces:
             elif not (vocabulary.is_control(i) or vocabulary.is_unknown(i) or vocabulary.is_unused(i)):
                 usable.append((-vocabulary.get_score(i), i, piece))
                 self.spelled[i] = piece.replace(SPACE, " ").encode()
-        for rank, (_, i, piece) in enumerate(sorted(usable), 1):
-            self.pieces[piece] = (-math.log(rank), i)
+        merged = all(cost.is_integer() for cost, *_ in usable)
+        for rank, (cost, i, piece) in enumerate(sorted(usable), 1):
+            self.pieces[piece] = (-math.log(rank) if merged else -cost, i)
             for end in range(1, len(piece)):
                 self.pieces.setdefault(piece[:end], (-math.inf, 0))
         self.spelled_out = -2 * math.log(len(usable) + 1)  # per byte of a character without a piece
+        #: Log probability of a character without a piece, by its number of bytes.
+        self.missing = [self.spelled_out * n if merged else -max(usable)[0] - UNLIKELY for n in range(5)]
         if any(re.search(f"[^{SPACE}]{SPACE}|.\n|\n.", piece, re.S) for piece in self.pieces):
             raise ValueError("the vocabulary has pieces that go on into the next word or line")
         self.longest = max(map(len, self.pieces), default=1)
@@ -88,7 +95,7 @@ class Pieces:
             here = best[start]
             score, i = get(text[at], nothing)
             if i < 1:
-                score, i = self.spelled_out * len(text[at].encode()), -1
+                score, i = self.missing[len(text[at].encode())], -1
             end = start + 1
             while score is not None:
                 if here + score > best[end]:
