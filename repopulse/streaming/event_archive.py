@@ -26,6 +26,7 @@ REJECT_COLUMNS = ["partition", "offset", "arrived_at", "reason", "value"]
 
 def archive_events(batch: DataFrame, folder: str) -> None:
     """Merge a batch of messages into the archive; a batch merged again changes nothing."""
+    tasks = keyed_table.tasks_for(batch)
     rows = events.archivable(batch).persist()  # parsed once for both tables
     try:
         good = rows.where("reason IS NULL").withColumn("event", J.utf8_text(F.col("value")))
@@ -36,9 +37,10 @@ def archive_events(batch: DataFrame, folder: str) -> None:
             ["arrived_at", "partition", "offset"],
             earliest=True,
             partition_by=["arrival_date"],
+            tasks=tasks,
         )
         bad = rows.where("reason IS NOT NULL").select(*REJECT_COLUMNS)
-        keyed_table.upsert_latest(bad, f"{folder}/rejects", ["partition", "offset"], ["arrived_at"])
+        keyed_table.upsert_latest(bad, f"{folder}/rejects", ["partition", "offset"], ["arrived_at"], tasks=tasks)
     finally:
         rows.unpersist()
 

@@ -59,16 +59,17 @@ def archive_batch(batch: DataFrame, folder: str, crlf: bool = False) -> None:
     Everything is keyed by the message's position in the topic, so a message read
     again replaces what it left before, in whatever batch it comes.
     """
+    tasks = keyed_table.tasks_for(batch)
     batch = batch.persist()
     try:
-        keyed_table.upsert_latest(messages.message_rejects(batch), f"{folder}/rejects", MESSAGE_KEY, ["timestamp"])
+        keyed_table.upsert_latest(messages.message_rejects(batch), f"{folder}/rejects", MESSAGE_KEY, ["timestamp"], tasks=tasks)
         file_name = message_snapshot_name(F.col("snapshot_ts"), F.col("snapshot_partition"), F.col("snapshot_offset"))
         records = messages.snapshot_records(batch).withColumn("file_name", file_name).persist()
         csv_archive.write_snapshots(records, f"{folder}/snapshots", crlf=crlf)
         empty = messages.batch_counts(batch).where("record_count = 0")
         empty_names = empty.select(message_snapshot_name(F.col("timestamp"), F.col("partition"), F.col("offset")))
         csv_archive.write_empty_snapshots(empty_names, f"{folder}/snapshots", crlf=crlf)
-        keyed_table.upsert_latest(records.drop("file_name"), f"{folder}/rows", ROW_KEY, ["snapshot_ts"])
+        keyed_table.upsert_latest(records.drop("file_name"), f"{folder}/rows", ROW_KEY, ["snapshot_ts"], tasks=tasks)
         records.unpersist()
     finally:
         batch.unpersist()
