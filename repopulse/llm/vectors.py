op9_near_vectors: compare short lists of vectors together

Symptom: grouping near-equal vectors spent most of its time in Python, far more than the cosines themselves need.
Evidence: over 51,282 vectors one stage took 98 of about 116 task seconds; it called Python once for each of some 178,000 lists, which hold 2.6 vectors on average.
Fix: lists of up to 50 members share a call of about 250 members, and links are kept within each list; the number of calls grows with the vectors, and long lists are split into parts as before. Members without a close partner are dropped before the remaining steps.
Effect: at 0.6 GB of input CPU 578 -> 274 s, shuffle 0.40 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 28 -> 3 s, peak JVM execution memory of a task 110 -> 110 MB; at 6 GB of input CPU 2684 -> 822 s, shuffle 5.72 -> 5.88 GB, spill 0.00 -> 0.00 GB, read 1.02 -> 1.02 GB, longest task 48 -> 9 s, peak JVM execution memory of a task 203 -> 203 MB; with hot keys, at 0.6 GB of input CPU 520 -> 331 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 26 -> 6 s, peak JVM execution memory of a task 110 -> 110 MB.

@@ -29,6 +29,9 @@ NEAREST, SHARED = 6, 3
 MIN_COSINE = 0.98
 #: Members of a list compared at once; longer lists are compared part by part.
 PART = 2000
+#: Lists of up to SHORT members are compared together, about TOGETHER members at once:
+#: most lists hold a few vectors, and a call for each would cost far more than comparing them.
+SHORT, TOGETHER = 50, 250
 
 _LISTS = list(combinations(range(NEAREST), SHARED))
 _ROW_BITS = 10  # a pivot's number takes so many bits in the number of a list
@@ -85,27 +88,32 @@ def index_vectors(vectors: DataFrame, pivots: np.ndarray) -> DataFrame:
 
 
 def _linked(pivots: np.ndarray, least: float):
-    """For one part of a list: how many vectors each member is linked to, and links that connect all linked members.
+    """For a part of a list, or several short lists: how many vectors each member is linked to, and links that connect all linked members.
 
-    Two vectors can meet in several lists.  Their link counts in one only: that of
+    Only members of the same list and label are linked.  Two vectors can meet in several lists.  Their link counts in one only: that of
     the first pivots they share.  Members of different parts meet in the part pair
     that holds both, and members of one part in the pair of that part with itself.
     """
 
     def link(key: tuple, table: pa.Table) -> pa.Table:
-        number, _, i, j = (value.as_py() for value in key)
-        ids, copies = table["vec_id"].to_numpy(), table["copies"].to_numpy()
+        _, i, j = (value.as_py() for value in key)
         vectors, own = unit(_matrix(table["embedding"].combine_chunks())), table["own"].to_numpy()
+        numbers, labels = table["list"].to_numpy(), table["label"].combine_chunks().dictionary_encode().indices.to_numpy()
         close = vectors @ vectors.T >= least
         np.fill_diagonal(close, False)
+        close &= (numbers[:, None] == numbers[None, :]) & (labels[:, None] == labels[None, :])
         if i != j:
             close &= own[:, None] != own[None, :]
-        if not close.any():  # most lists hold vectors that share pivots by chance
+        linked = np.flatnonzero(close.any(axis=1))  # few: most members share pivots by chance
+        if not len(linked):
             return pa.table({name: pa.array([], pa.int64()) for name in ("a", "b", "links")})
+        close, vectors, numbers = close[np.ix_(linked, linked)], vectors[linked], numbers[linked]
+        ids, copies = table["vec_id"].to_numpy()[linked], table["copies"].to_numpy()[linked]
         held = np.zeros((len(ids), max(PIVOTS, NEAREST)), np.float32)
         np.put_along_axis(held, nearest_pivots(vectors, pivots), 1, axis=1)
-        last = number & ((1 << _ROW_BITS) - 1)
-        close &= held[:, : last + 1] @ held[:, : last + 1].T == SHARED
+        last = numbers & ((1 << _ROW_BITS) - 1)
+        held[np.arange(held.shape[1]) > last[:, None]] = 0
+        close &= held @ held.T == SHARED
         counts = close @ copies
         to = np.where(close, ids[None, :], np.iinfo(np.int64).max).min(axis=1)
         # every member names its least partner; members left apart by that name a partner in each other group
@@ -156,10 +164,13 @@ def near_vectors(vectors: DataFrame, least: float = MIN_COSINE) -> DataFrame:
     filed = indexed.select("vec_id", "label", F.explode("lists").alias("list"))
     shared = filed.groupBy("list", "label").agg(F.count("*").alias("size")).where("size > 1")
     parts = F.ceil(F.col("size") / PART).cast("int")
-    cells = filed.join(shared, ["list", "label"]).select("list", "label", "vec_id", F.pmod(F.xxhash64("vec_id"), parts).cast("int").alias("own"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
-    cells = cells.select("list", "label", "vec_id", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
+    # the number of calls grows with the vectors; lists that meet in one by chance are still told apart
+    each, calls = F.xxhash64("list", "label"), indexed.count() * len(_LISTS) // TOGETHER + 1
+    together = F.when(F.col("size") <= SHORT, F.pmod(each, F.lit(calls))).otherwise(each).alias("together")
+    cells = filed.join(shared, ["list", "label"]).select("list", "label", "vec_id", together, F.pmod(F.xxhash64("vec_id"), parts).cast("int").alias("own"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
+    cells = cells.select("list", "label", "vec_id", "together", "own", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
     members = cells.join(indexed.select("vec_id", "embedding", "copies"), "vec_id")
-    links = members.groupBy("list", "label", "i", "j").applyInArrow(_linked(pivots, least), "a long, b long, links long").checkpoint()
+    links = members.groupBy("together", "i", "j").applyInArrow(_linked(pivots, least), "a long, b long, links long").checkpoint()
     counts = links.groupBy(F.col("a").alias("vec_id")).agg(F.sum("links").alias("others"))
     groups = components(links.select("a", "b")).withColumnRenamed("node", "vec_id")
     classes = indexed.select("vec_id", "label", "embedding", "copies").join(counts, "vec_id", "left").join(groups, "vec_id", "left")
