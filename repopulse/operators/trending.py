trending_page: put counts in windows after the shuffle, not before

Symptom: making the trending pages shuffled about four times as many bytes as it read.
Evidence: over 858,646 events, counts per slice of time were copied into five overlapping windows and then shuffled: 98 MB to count repositories, and some 110 MB to find the accounts of the few that are listed.
Fix: slices are shuffled by repository once and put in windows where they are; accounts are joined to the slices of listed repositories first, so only those are put in windows. A repository is at most one row per slice of time by then, however busy it is.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 834 -> 788 s, shuffle 3.40 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.66 -> 0.73 GB, longest task 32 -> 30 s, peak JVM execution memory of a task 537 -> 134 MB; at 6 GB of input CPU 3639 -> 2922 s, shuffle 19.17 -> 7.34 GB, spill 4.92 -> 0.00 GB, read 3.93 -> 3.93 GB, longest task 58 -> 42 s, peak JVM execution memory of a task 1812 -> 470 MB; with hot keys, at 1 GB of input CPU 844 -> 760 s, shuffle 3.41 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 0.65 -> 0.72 GB, longest task 34 -> 31 s, peak JVM execution memory of a task 537 -> 134 MB.

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from repopulse.functions.windows import slice_start, windows_of_slice
+from repopulse.functions.windows import slice_start, slices_of_window, windows_of_slice
 from repopulse.operators.events import TOP_N, WINDOW_LENGTH, WINDOW_SLIDE, top_n_per_window
 from repopulse.operators.history import with_repo_state
 from repopulse.sources.keyed_table import read_current, upsert_latest
@@ -40,15 +40,19 @@ def trending_entries(
     """
     start = slice_start("timestamp", length, slide).alias("slice")
     slices = events.groupBy(start, "repo", "actor").agg(F.count(F.lit(1)).alias("n")).checkpoint(eager=True)
-    window = windows_of_slice("slice", length, slide).alias("w")
     span = [F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end")]
 
-    per_slice = slices.groupBy("slice", "repo").agg(F.sum("n").alias("n"))
-    counts = per_slice.groupBy(window, "repo").agg(F.sum("n").alias("event_count")).select(*span, "repo", "event_count")
+    # A repository's slices, one row each by now, meet in one task before each is put in several windows.
+    # Given their number, partitions are not merged for being small: their rows are about to multiply.
+    tasks = int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_slice = slices.groupBy("slice", "repo").agg(F.sum("n").alias("n")).repartition(tasks, "repo")
+    placed = per_slice.select(windows_of_slice("slice", length, slide, in_place=True).alias("w"), "repo", "n")
+    counts = placed.groupBy("w", "repo").agg(F.sum("n").alias("event_count")).select(*span, "repo", "event_count")
     top = top_n_per_window(counts, n).checkpoint(eager=True)
 
-    named = slices.where("actor is not null").select(window, "repo", "actor", "n").select(*span, "repo", "actor", "n")
-    shares = named.join(top.select("window_start", "repo"), ["window_start", "repo"])
+    # Only the accounts of listed repositories are put in windows.
+    listed_in = top.select("window_start", "repo", slices_of_window("window_start", length, slide).alias("slice"))
+    shares = slices.where("actor is not null").join(listed_in, ["slice", "repo"])
     shares = shares.groupBy("window_start", "repo", "actor").agg(F.sum("n").alias("n"))
     place = F.row_number().over(Window.partitionBy("window_start", "repo").orderBy(F.desc("n"), "actor"))
     leading = shares.withColumn("place", place).where(F.col("place") <= accounts).groupBy("window_start", "repo")

@@ -9,6 +9,7 @@ from statistics import median
 
 import pytest
 
+from repopulse.functions import windows
 from repopulse.operators import board_record, forecast, trending, turnaround
 from repopulse.plans import insight_jobs
 from repopulse.schemas import REPO_OBSERVATION
@@ -113,6 +114,35 @@ def test_board_record_passes_over_records_without_stars(spark):
     assert (y.snapshot_count, y.first_stars, y.stars_gained) == (1, None, None) and len(found) == 2
 
 
+@pytest.mark.parametrize(("length", "slide"), [("10 minutes", "2 minutes"), ("10 minutes", "4 minutes"), ("1 hour", "1 hour"), ("90 seconds", "1 minute")])
+def test_slices_and_windows_lead_to_each_other(spark, length, slide):
+    times = [None, hours(0), dt.datetime(1969, 12, 31, 23, 57, tzinfo=dt.UTC), *(hours(i / 7) for i in range(40))]
+    rows = spark.createDataFrame([(time,) for time in times], "timestamp timestamp")
+    slices = rows.select(windows.slice_start("timestamp", length, slide).alias("slice")).distinct()
+    pairs = lambda **way: slices.select("slice", windows.windows_of_slice("slice", length, slide, **way).alias("w")).select("slice", "w.*")
+    usual, found = pairs(), pairs(in_place=True)
+    assert sorted(found.collect()) == sorted(usual.collect()) and found.columns == usual.columns
+    back = usual.select("start").distinct().select("start", windows.slices_of_window("start", length, slide).alias("slice"))
+    assert set(usual.select("start", "slice").collect()) == set(back.join(slices, "slice").select("start", "slice").collect())
+
+
+def test_slices_of_a_repository_are_counted_per_window_where_they_are(spark):
+    slices = spark.createDataFrame([(hours(0), "a", 1)], "slice timestamp, repo string, n long").repartition(4, "repo")
+    window = windows.windows_of_slice("slice", "10 minutes", "2 minutes", in_place=True).alias("w")
+    counts = slices.select(window, "repo", "n").groupBy("w", "repo").sum("n")
+    assert counts._jdf.queryExecution().sparkPlan().toString().count("Exchange") <= 1
+    assert counts._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1 and counts.count() == 5
+
+
+def test_events_without_account_time_or_repository(spark):
+    checkpoint_root(spark)
+    rows = [("a", hours(1), None), ("a", None, "x"), (None, hours(1), "x"), ("b", hours(1), "y"), ("b", hours(1), "y"), ("b", hours(1), "x")]
+    observations = spark.createDataFrame([], REPO_OBSERVATION)
+    found = trending.trending_entries(spark.createDataFrame(rows, EVENTS), observations).collect()
+    assert len(found) == 15
+    assert {(r.rank, r.repo, r.event_count, tuple(r.most_active)) for r in found} == {(1, "b", 3, ("y", "x")), (2, None, 1, ()), (3, "a", 1, ())}
+
+
 def test_pages_made_again_replace_the_stored_ones(spark, scratch):
     checkpoint_root(spark)
     seen = dict.fromkeys(REPO_OBSERVATION.names) | {"seq": 1, "full_name": "busy", "observed_at": hours(1), "stargazers_count": 5}
