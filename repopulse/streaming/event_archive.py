@@ -38,6 +38,7 @@ def archive_events(batch: DataFrame, folder: str) -> None:
             earliest=True,
             partition_by=["arrival_date"],
             tasks=tasks,
+            may_repeat=True,  # after a restart, or when the topic is read again
         )
         bad = rows.where("reason IS NOT NULL").select(*REJECT_COLUMNS)
         keyed_table.upsert_latest(bad, f"{folder}/rejects", ["partition", "offset"], ["arrived_at"], tasks=tasks)
